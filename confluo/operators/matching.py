@@ -10,22 +10,20 @@ Plan, all of it Spark joins and aggregates:
    depends on distinct spellings, not on rows.
 2. Exact equal names are settled with an equi-join; they score 100 and
    cannot be beaten.
-3. The remaining names find candidates with a lossless *segment join*
-   (after Li et al., "Pass-Join", PVLDB 2011): each right name is cut into
-   T+1 segments, where T is the largest insert/delete distance any
-   compatible left name may have; a pair within distance T must keep one
-   segment intact, at a shifted position the distance bounds. The join key
-   is (segment length, segment text), so candidate generation is an
-   equi-join that Spark shuffles or broadcasts by size, with AQE splitting a
-   hot segment; no pair that could reach the threshold is lost, and pairs
-   that share no segment are never formed.
+3. The remaining names find candidates with a lossless *prefix filter*
+   on q-grams (Xiao et al., "Ed-Join", PVLDB 2008): two names within the
+   allowed insert/delete distance share a gram among each one's rarest
+   grams, so candidate generation is an equi-join on those grams, which
+   Spark shuffles or broadcasts by size, with AQE splitting a hot gram.
+   Common grams (the start of "BANCO") are ranked last and rarely pair
+   names; pairs that share no rare gram are never formed.
 4. Candidates pass a length test and a bounded Levenshtein test (native),
    and only the survivors get their exact LCS.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from confluo.functions.similarity import lcs, score_from_lcs
@@ -43,68 +41,70 @@ def _compatible(la: Column, lb: Column, t: int) -> Column:
     return F.lit(200) * F.least(la, lb) >= F.lit(t) * (la + lb)
 
 
-def _segments(lb: Column, t: int) -> tuple[Column, Column]:
-    """Number of segments for a right name of length ``lb``, and its base length."""
-    la_max = F.floor(F.lit(200 - t) * lb / t).cast("int")
-    k = _max_distance(la_max, lb, t) + 1
-    return k, F.floor(lb / k).cast("int")
+Q = 3  # q-gram length of the prefix filter
+# Padding around a name so every character is covered by exactly Q grams;
+# U+FFFF is a Unicode non-character, so it never occurs in a name.
+_PAD = "\uffff" * (Q - 1)
 
 
-def _right_segments(right: DataFrame, b: str, t: int) -> DataFrame:
-    lb = F.length(F.col(b))
-    k, base = _segments(lb, t)
-    r = lb - k * base  # the last r segments are one longer
-    segs = right.select(F.col(b).alias("_b"), lb.alias("_lb"), k.alias("_k"), base.alias("_base"), r.alias("_r"))
-    segs = segs.select("*", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_i"))
-    short = F.col("_k") - F.col("_r")
-    seg_len = F.when(F.col("_i") < short, F.col("_base")).otherwise(F.col("_base") + 1)
-    seg_pos = F.when(F.col("_i") < short, F.col("_i") * F.col("_base")).otherwise(
-        short * F.col("_base") + (F.col("_i") - short) * (F.col("_base") + 1))
-    return segs.select(
-        "_b", "_lb", seg_len.alias("_L"), seg_pos.alias("_p"),
-        F.substring(F.col("_b"), seg_pos + 1, seg_len).alias("_seg"),
-    )
+def _max_partner_length(length: Column, t: int) -> Column:
+    """Longest partner a name of this length can have and still score >= t."""
+    return F.floor(F.lit(200 - t) * length / t).cast("int")
 
 
-def _left_probes(left: DataFrame, a: str, t: int) -> DataFrame:
-    """Every substring of a left name whose length some compatible segment can have."""
-    la = F.length(F.col(a))
-    lb_min = F.ceil(F.lit(t) * la / (200 - t)).cast("int")
-    lb_max = F.floor(F.lit(200 - t) * la / t).cast("int")
-    probes = left.select(F.col(a).alias("_a"), la.alias("_la"), lb_min.alias("_lo"), lb_max.alias("_hi"))
+def _tokens(df: DataFrame, col: str, t: int) -> DataFrame:
+    """The name's q-grams as (gram, occurrence) tokens, with the prefix size it needs.
 
-    def seg_lengths(lb: Column) -> Column:
-        k, base = _segments(lb, t)
-        return F.array(base, F.when(lb - k * base > 0, base + 1).otherwise(base))
-
-    lengths = F.array_distinct(F.flatten(F.transform(F.sequence(F.col("_lo"), F.col("_hi")), seg_lengths)))
-    probes = probes.where(F.col("_lo") <= F.col("_hi")).select("_a", "_la", F.explode(lengths).alias("_L"))
-    probes = probes.where(F.col("_L") <= F.col("_la")).select(
-        "_a", "_la", "_L", F.explode(F.sequence(F.lit(0), F.col("_la") - F.col("_L"))).alias("_s"))
-    return probes.select("_a", "_la", "_L", "_s", F.substring(F.col("_a"), F.col("_s") + 1, F.col("_L")).alias("_seg"))
+    A pair at insert/delete distance d shares all but at most Q*d of either
+    name's tokens, so under any global token order two names within the
+    distance limit T share a token among each one's first Q*T + 1 tokens.
+    T is taken at the name's longest compatible partner, an upper bound for
+    every pair it can be in.
+    """
+    name = F.col(col)
+    padded = F.concat(F.lit(_PAD), name, F.lit(_PAD))
+    n = F.length(padded) - (Q - 1)
+    grams = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, Q))
+    length = F.length(name)
+    prefix = F.lit(Q) * _max_distance(length, _max_partner_length(length, t), t) + 1
+    exploded = df.select(name.alias("_n"), length.alias("_l"), prefix.alias("_p"),
+                         F.posexplode(grams).alias("_pos", "_g"))
+    occurrence = F.row_number().over(Window.partitionBy("_n", "_g").orderBy("_pos")) - 1
+    return exploded.select("_n", "_l", "_p", "_g", occurrence.alias("_o"))
+
+
+def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
+    """Each name's first ``_p`` tokens in the global order (rarest first, then text)."""
+    ranked = tokens.join(freq, ["_g", "_o"])
+    w = Window.partitionBy("_n").orderBy("_f", "_g", "_o")
+    return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_p")) \
+        .select("_n", "_l", "_g", "_o")
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Distinct (a, b) pairs that may score >= threshold; every such pair is included.
 
-    ``left`` and ``right`` hold non-empty names in columns ``a`` and ``b``.
+    ``left`` and ``right`` hold distinct non-empty names in columns ``a``
+    and ``b``. Candidates share a token in their prefixes (prefix filter,
+    after Xiao et al., "Ed-Join", PVLDB 2008); token frequencies are counted
+    over both sides, so the prefixes hold each name's rarest grams and common
+    ones such as the start of "BANCO" rarely form pairs. Pairs then pass the
+    length test and a bounded Levenshtein test.
     """
     t = int(threshold)
     if not 0 < t <= 100:
         raise ValueError("threshold must be in (0, 100]")
-    probes = _left_probes(left, a, t)
-    segs = _right_segments(right, b, t)
-    shift = F.col("_s") - F.col("_p")
-    limit = _max_distance(F.col("_la"), F.col("_lb"), t)
-    joined = probes.join(segs, ["_L", "_seg"]).where(
-        _compatible(F.col("_la"), F.col("_lb"), t)
-        & (F.abs(shift) + F.abs(F.col("_la") - F.col("_lb") - shift) <= limit)
-    )
-    pairs = joined.select(F.col("_a").alias(a), F.col("_b").alias(b)).dropDuplicates([a, b])
-    n = F.length(F.col(a)) + F.length(F.col(b))
-    return pairs.where(F.call_function("levenshtein", F.col(a), F.col(b), _max_distance(F.length(F.col(a)), F.length(F.col(b)), t)) >= 0) \
-        .where(n > 0)
+    lt = _tokens(left, a, t)
+    rt = _tokens(right, b, t)
+    freq = lt.select("_g", "_o").unionAll(rt.select("_g", "_o")).groupBy("_g", "_o").agg(
+        F.count(F.lit(1)).alias("_f"))
+    lp = _prefixes(lt, freq)
+    rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g", "_o")
+    joined = lp.join(rp, ["_g", "_o"]).where(_compatible(F.col("_l"), F.col("_k"), t))
+    pairs = joined.select(F.col("_n").alias(a), F.col("_m").alias(b)).dropDuplicates([a, b])
+    la, lb = F.length(F.col(a)), F.length(F.col(b))
+    return pairs.where(F.call_function("levenshtein", F.col(a), F.col(b), _max_distance(la, lb, t)) >= 0)
 
 
 def scored_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
