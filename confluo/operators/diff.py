@@ -11,15 +11,14 @@ IDENTICAL, CHANGED, NEW, DELETED = "identical", "changed", "new", "deleted"
 
 
 def _unique_rows(df: DataFrame, keys: list[str], prefix: str, tag: str) -> DataFrame:
-    """Keys occurring once, with their whole row as a struct; repeated keys are left out.
+    """One row per key with its row count and (any) whole row as a struct.
 
     One hash aggregate per side: the count and the row are combined
     map-side, so a key repeated many times costs one partial row per task.
     """
     cols = df.columns
-    grouped = df.groupBy(*[F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*[F.col(c) for c in cols])).alias(tag))
-    return grouped.where(F.col("_n") == 1).drop("_n")
+    return df.groupBy(*[F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias(f"{prefix}n"), F.any_value(F.struct(*[F.col(c) for c in cols])).alias(tag))
 
 
 def diff_pairs(reference: DataFrame, compare: DataFrame, keys: list[str], compared: list[str],
@@ -33,7 +32,8 @@ def diff_pairs(reference: DataFrame, compare: DataFrame, keys: list[str], compar
     ref = _unique_rows(reference, keys, "_r", "_ref")
     cmp = _unique_rows(compare, keys, "_c", "_cmp")
     cond = reduce(lambda a, b: a & b, [ref[f"_r{i}"].eqNullSafe(cmp[f"_c{i}"]) for i in range(len(keys))])
-    joined = ref.join(cmp, cond, "full_outer")
+    joined = ref.join(cmp, cond, "full_outer").where(
+        (F.coalesce(F.col("_rn"), F.lit(0)) <= 1) & (F.coalesce(F.col("_cn"), F.lit(0)) <= 1))
     same = reduce(lambda a, b: a & b, [F.col(f"_ref.{c}").eqNullSafe(F.col(f"_cmp.{c}")) for c in compared])
     flag_col = (F.when(F.col("_ref").isNull(), F.lit(NEW))
                 .when(F.col("_cmp").isNull(), F.lit(DELETED))

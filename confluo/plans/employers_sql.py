@@ -7,10 +7,12 @@ _COMPARED = ["reviews_count", "culture_count", "salaries_count", "benefits_count
              "outlook_pct", "match_percent"]
 
 _DIFF_CTE = f"""
-WITH p AS (SELECT * FROM employers_prev
-           QUALIFY count(*) OVER (PARTITION BY employer_name, name) = 1),
-c AS (SELECT * FROM employers_curr
-      QUALIFY count(*) OVER (PARTITION BY employer_name, name) = 1),
+WITH dup AS (SELECT employer_name, name FROM employers_prev GROUP BY ALL HAVING count(*) > 1
+             UNION SELECT employer_name, name FROM employers_curr GROUP BY ALL HAVING count(*) > 1),
+p AS (SELECT * FROM employers_prev e WHERE NOT EXISTS (SELECT 1 FROM dup WHERE
+        dup.employer_name IS NOT DISTINCT FROM e.employer_name AND dup.name IS NOT DISTINCT FROM e.name)),
+c AS (SELECT * FROM employers_curr e WHERE NOT EXISTS (SELECT 1 FROM dup WHERE
+        dup.employer_name IS NOT DISTINCT FROM e.employer_name AND dup.name IS NOT DISTINCT FROM e.name)),
 pk AS (SELECT *, 1 AS _in_p FROM p),
 ck AS (SELECT *, 1 AS _in_c FROM c),
 d AS (
