@@ -43,11 +43,15 @@ def similarity_py(a: str, b: str) -> float:
     return 0.0 if n == 0 else 200.0 * lcs_length(a, b) / n
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_length(x, y) for x, y in zip(a, b)], dtype="int32")
 
 
+# Marked non-deterministic only so that Catalyst evaluates it once, where it
+# is written, and never copies it into a pushed-down filter.
+lcs_udf = F.pandas_udf(_lcs_batch, T.IntegerType()).asNondeterministic()
+
+
 def lcs(a: str | Column, b: str | Column) -> Column:
     """LCS length of two string columns (null when either is null)."""
     a, b = col_of(a), col_of(b)

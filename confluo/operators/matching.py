@@ -83,7 +83,7 @@ def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
 
 def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Distinct (a, b) pairs that may score >= threshold; every such pair is included.
+    """Distinct (a, b, _hits) pairs that may score >= threshold; every such pair is included.
 
     ``left`` and ``right`` hold distinct non-empty names in columns ``a``
     and ``b``. Candidates share a token in their prefixes (prefix filter,
@@ -102,16 +102,21 @@ def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b
     lp = _prefixes(lt, freq)
     rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g", "_o")
     joined = lp.join(rp, ["_g", "_o"]).where(_compatible(F.col("_l"), F.col("_k"), t))
-    pairs = joined.select(F.col("_n").alias(a), F.col("_m").alias(b)).dropDuplicates([a, b])
-    la, lb = F.length(F.col(a)), F.length(F.col(b))
-    return pairs.where(F.call_function("levenshtein", F.col(a), F.col(b), _max_distance(la, lb, t)) >= 0)
+    pairs = joined.groupBy(F.col("_n").alias(a), F.col("_m").alias(b)).agg(F.count(F.lit(1)).alias("_hits"))
+    # The bounded Levenshtein reads the aggregate's count, so it runs once per
+    # distinct pair (after de-duplication), never once per shared token.
+    limit = _max_distance(F.length(F.col(a)), F.length(F.col(b)), t)
+    lev = F.when(F.col("_hits") > 0, F.call_function("levenshtein", F.col(a), F.col(b), limit))
+    return pairs.where(lev >= 0)
 
 
 def scored_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
                  threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """All (a, b, score) with score >= threshold, exact and lossless."""
     pairs = candidate_pairs(left, right, a, b, threshold)
-    with_lcs = pairs.select(a, b, lcs(a, b).alias("_lcs"))
+    # The LCS reads the aggregate's count, so Catalyst cannot push the score
+    # filter (and the Python UDF in it) below the de-duplication of pairs.
+    with_lcs = pairs.select(a, b, F.when(F.col("_hits") > 0, lcs(a, b)).alias("_lcs"))
     n = F.length(F.col(a)) + F.length(F.col(b))
     return with_lcs.where(F.lit(200) * F.col("_lcs") >= F.lit(int(threshold)) * n).select(
         a, b, score_from_lcs(F.col("_lcs"), a, b).alias("score"))
