@@ -37,9 +37,13 @@ def type_complaint_fields(df: DataFrame) -> DataFrame:
     """Type the 14 raw complaint fields of ``df`` in place; other columns pass through.
 
     Adds ``quarter_no``, ``institution_clean`` and an ``_issues`` array of
-    (column, text) for values that were present but did not parse.
+    (column, text) for values that were present but did not parse. The work
+    is done in three projections (trimmed text, parsed values, issues), so
+    each trimmed or parsed value is a column computed once per row.
     """
-    t = {c: clean_text(F.col(c)) for c in COMPLAINT_FIELDS}
+    passthrough = [c for c in df.columns if c not in COMPLAINT_FIELDS]
+    texts = df.select(*passthrough, *[clean_text(F.col(c)).alias(f"_t_{c}") for c in COMPLAINT_FIELDS])
+    t = {c: F.col(f"_t_{c}") for c in COMPLAINT_FIELDS}
     year = parse_long(t["year"])
     quarter_no = first_digit(t["quarter"])
     comma_period = None
@@ -65,17 +69,13 @@ def type_complaint_fields(df: DataFrame) -> DataFrame:
         "ccs_clients": parse_double(t["ccs_clients"]),
         "scr_clients": scr,
     }
-    checks = [
-        issue("year", t["year"], typed["year"]),
-        issue("quarter", t["quarter"], typed["quarter_no"]),
-        issue("complaint_index", t["complaint_index"], typed["complaint_index"]),
-        *[issue(c, t[c], typed[c]) for c in ["upheld", "regulated_other", "unregulated",
-                                              "total_complaints", "total_clients",
-                                              "ccs_clients", "scr_clients"]],
-    ]
-    passthrough = [c for c in df.columns if c not in COMPLAINT_FIELDS]
-    return df.select(*passthrough, *[v.alias(k) for k, v in typed.items()],
-                     collect_issues(checks).alias("_issues"))
+    parsed = texts.select(*passthrough, *[v.alias(k) for k, v in typed.items()],
+                          *[F.col(f"_t_{c}") for c in COMPLAINT_FIELDS])
+    checked = [("year", "year"), ("quarter", "quarter_no"), ("complaint_index", "complaint_index"),
+               *[(c, c) for c in ["upheld", "regulated_other", "unregulated", "total_complaints",
+                                  "total_clients", "ccs_clients", "scr_clients"]]]
+    checks = [issue(raw, F.col(f"_t_{raw}"), F.col(out)) for raw, out in checked]
+    return parsed.select(*passthrough, *typed.keys(), collect_issues(checks).alias("_issues"))
 
 
 def type_complaints(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

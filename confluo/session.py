@@ -35,8 +35,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<base_dir>/<name>.parquet`` (a file or a folder of files)."""
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer input splits than the session has cores.
+
+    A small table stored as one row group is read by one task, which would
+    leave per-row parsing on a single core; such a scan is dealt round-robin
+    to every core. A large table already has a split per row group and is
+    returned as it is, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def _is_local(spark: SparkSession) -> bool:
