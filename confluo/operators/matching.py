@@ -53,32 +53,36 @@ def _max_partner_length(length: Column, t: int) -> Column:
 
 
 def _tokens(df: DataFrame, col: str, t: int) -> DataFrame:
-    """The name's q-grams as (gram, occurrence) tokens, with the prefix size it needs.
-
-    A pair at insert/delete distance d shares all but at most Q*d of either
-    name's tokens, so under any global token order two names within the
-    distance limit T share a token among each one's first Q*T + 1 tokens.
-    T is taken at the name's longest compatible partner, an upper bound for
-    every pair it can be in.
+    """The name's distinct q-grams, with the prefix size the name needs.
+
+    Every insert or delete touches at most Q gram occurrences of a name, so
+    a pair at insert/delete distance d shares all but at most Q*d of either
+    name's distinct grams. Under any global gram order, two names within the
+    distance limit T therefore share a gram among each one's first Q*T + 1
+    grams. T is taken at the name's longest compatible partner, an upper
+    bound for every pair it can be in.
     """
     name = F.col(col)
     padded = F.concat(F.lit(_PAD), name, F.lit(_PAD))
     n = F.length(padded) - (Q - 1)
-    grams = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, Q))
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, Q)))
     length = F.length(name)
     prefix = F.lit(Q) * _max_distance(length, _max_partner_length(length, t), t) + 1
-    exploded = df.select(name.alias("_n"), length.alias("_l"), prefix.alias("_p"),
-                         F.posexplode(grams).alias("_pos", "_g"))
-    occurrence = F.row_number().over(Window.partitionBy("_n", "_g").orderBy("_pos")) - 1
-    return exploded.select("_n", "_l", "_p", "_g", occurrence.alias("_o"))
+    return df.select(name.alias("_n"), length.alias("_l"), prefix.alias("_p"), F.explode(grams).alias("_g"))
+
+
+def _fan_out_partitions(spark) -> int:
+    """Tasks for the candidate join: the shuffle width, and at least twice the cores."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(width, 2 * spark.sparkContext.defaultParallelism)
 
 
 def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
-    """Each name's first ``_p`` tokens in the global order (rarest first, then text)."""
-    ranked = tokens.join(freq, ["_g", "_o"])
-    w = Window.partitionBy("_n").orderBy("_f", "_g", "_o")
+    """Each name's first ``_p`` grams in the global order (rarest first, then text)."""
+    ranked = tokens.join(freq, "_g")
+    w = Window.partitionBy("_n").orderBy("_f", "_g")
     return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_p")) \
-        .select("_n", "_l", "_g", "_o")
+        .select("_n", "_l", "_g")
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
@@ -97,12 +101,19 @@ def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b
         raise ValueError("threshold must be in (0, 100]")
     lt = _tokens(left, a, t)
     rt = _tokens(right, b, t)
-    freq = lt.select("_g", "_o").unionAll(rt.select("_g", "_o")).groupBy("_g", "_o").agg(
-        F.count(F.lit(1)).alias("_f"))
-    lp = _prefixes(lt, freq)
-    rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g", "_o")
-    joined = lp.join(rp, ["_g", "_o"]).where(_compatible(F.col("_l"), F.col("_k"), t))
-    pairs = joined.groupBy(F.col("_n").alias(a), F.col("_m").alias(b)).agg(F.count(F.lit(1)).alias("_hits"))
+    freq = lt.select("_g").unionAll(rt.select("_g")).groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    # The prefix join fans a small input out to many candidate rows, so the
+    # input size AQE would coalesce by is the wrong guide: deal the left
+    # prefixes round-robin over an explicit number of tasks (not coalesced),
+    # which also spreads a long name's many grams over many tasks.
+    lp = _prefixes(lt, freq).repartition(_fan_out_partitions(left.sparkSession))
+    rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g")
+    joined = lp.join(rp, "_g").where(_compatible(F.col("_l"), F.col("_k"), t))
+    # Pairs are grouped on an explicit hash partitioning of the same width,
+    # so the per-pair tests below also run on every core.
+    width = _fan_out_partitions(left.sparkSession)
+    pairs = joined.repartition(width, "_n", "_m").groupBy(F.col("_n").alias(a), F.col("_m").alias(b)).agg(
+        F.count(F.lit(1)).alias("_hits"))
     # The bounded Levenshtein reads the aggregate's count, so it runs once per
     # distinct pair (after de-duplication), never once per shared token.
     limit = _max_distance(F.length(F.col(a)), F.length(F.col(b)), t)

@@ -7,6 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def derive_column(df: DataFrame, name: str, sql_expression: str, data_type: str | None = None,
+                  replace: bool = True) -> DataFrame:
+    """Add (or replace) a column computed from a user's Spark SQL expression.
+
+    The expression is parsed by Spark into a Catalyst expression, so it runs
+    in generated code like any built-in; ``data_type`` casts the result.
+    With ``replace`` false an existing column of that name is an error.
+    """
+    if not replace and name in df.columns:
+        raise ValueError(f"column {name} exists")
+    value = F.expr(sql_expression)
+    return df.withColumn(name, value.cast(data_type) if data_type else value)
+
+
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows with a null in any key column; blank or space-only keys stay."""
     return df.dropna(subset=keys)

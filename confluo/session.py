@@ -39,15 +39,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
+# Scans with fewer input splits than this are spread over more cores.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer input splits than the session has cores.
+    """Spread a scan that has only a handful of input splits.
 
     A small table stored as one row group is read by one task, which would
     leave per-row parsing on a single core; such a scan is dealt round-robin
-    to every core. A large table already has a split per row group and is
-    returned as it is, so this never adds a shuffle at scale.
+    to up to ``FEW_SPLITS`` tasks. A large table has a split per row group
+    (thousands at scale) and is returned as it is, so no shuffle is added
+    where the data is big.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, FEW_SPLITS)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

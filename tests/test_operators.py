@@ -135,3 +135,34 @@ def test_connected_components_equal_union_find(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "name string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.name: r.cluster for r in got.collect()} == expected
+
+
+def test_derive_column_and_fan_out(spark, scratch):
+    import os
+    from confluo.operators.records import derive_column
+    from confluo.sinks.files import fan_out, write_parquet
+    # made-up names for the test
+    df = spark.createDataFrame([("BANCO A (conglomerado)",), ("BANCO B",), (None,)], "n string")
+    out = derive_column(df, "n", "trim(replace(n, ' (conglomerado)', ''))", "string")
+    assert [r.n for r in out.collect()] == ["BANCO A", "BANCO B", None]
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    fan_out(out, [lambda d: write_parquet(d, a), lambda d: write_parquet(d, b)])
+    assert spark.read.parquet(a).count() == 3 and spark.read.parquet(b).count() == 3
+
+
+def test_upsert_latest_split_order_and_rerun(spark, tables, scratch):
+    import os
+    from confluo.operators.records import upsert_latest
+    from confluo.plans.complaints import CURRENT_KEY, CURRENT_ORDER, complaint_current, complaints_typed
+    base = os.path.join(tables, "odd")
+    typed = complaints_typed(spark, base).where(F.col("institution_clean").isNotNull())
+    table = os.path.join(scratch, "current")
+    cut = typed.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    late = typed.where(F.col("loaded_at") > cut)
+    early = typed.where(F.col("loaded_at") <= cut)
+    upsert_latest(spark, table, late, CURRENT_KEY, CURRENT_ORDER)
+    upsert_latest(spark, table, early, CURRENT_KEY, CURRENT_ORDER)
+    merged = upsert_latest(spark, table, typed, CURRENT_KEY, CURRENT_ORDER)
+    expected = complaint_current(spark, base)
+    from oracle import normalized
+    assert normalized(merged.select(*expected.columns).collect()) == normalized(expected.collect())
