@@ -7,7 +7,7 @@ import os
 import pytest
 
 from confluo.plans import (banks, banks_sql, complaints, complaints_sql, employers, employers_sql, layered,
-                           queue, queue_sql)
+                           profiles, profiles_sql, queue, queue_sql)
 from oracle import assert_same
 
 CASES = [
@@ -49,6 +49,7 @@ CASES = [
     (queue.queue_data_lines, queue_sql.QUEUE_DATA_LINES),
     (queue.queue_institution_field, queue_sql.QUEUE_INSTITUTION_FIELD),
     (queue.queue_redelivery_report, queue_sql.QUEUE_REDELIVERY_REPORT),
+    (profiles.bank_scorecard, profiles_sql.BANK_SCORECARD),
 ]
 
 
