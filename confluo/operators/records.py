@@ -22,8 +22,16 @@ def derive_column(df: DataFrame, name: str, sql_expression: str, data_type: str
 
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows with a null in any key column; blank or space-only keys stay."""
-    return df.dropna(subset=keys)
+    """Drop rows with a null in any key column; blank or space-only keys stay.
+
+    Written as ``IS NOT NULL`` tests (not ``dropna``) so the filter reaches
+    the Parquet scan as a pushed filter.
+    """
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
 
 
 def filter_valid(df: DataFrame, name_col: str) -> DataFrame:

@@ -16,7 +16,7 @@ from confluo.functions.keys import (PERIOD_LABELS, PERIODS, normalize_tax_id, pe
 from confluo.functions.numbers import (first_digit, parse_double, parse_double_comma, parse_long,
                                        parse_whole_number)
 from confluo.functions.text import CONGLOMERATE_MARKER, clean_text, encode_line, strip_marker
-from confluo.operators.records import collect_issues, issue, latest_per_key, split_quarantine
+from confluo.operators.records import collect_issues, drop_null_keys, issue, latest_per_key, split_quarantine
 from confluo.schemas import (COMPLAINT_FIELDS, COMPLAINT_HEADER, SCR_DECIMAL_COMMA_PERIODS)
 from confluo.session import read_table
 
@@ -141,7 +141,7 @@ def distinct_complaint_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def complaints_with_tax_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complaint rows that carry an institution tax id (only null ids dropped)."""
-    return read_table(spark, base_dir, "complaint_reports").dropna(subset=["institution_tax_id"])
+    return drop_null_keys(read_table(spark, base_dir, "complaint_reports"), ["institution_tax_id"])
 
 
 def encode_complaint_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from confluo.operators.records import drop_null_keys
 from confluo.plans.banks import trust_banks
 from confluo.schemas import COMPLAINT_FIELDS, EMPLOYER_COLUMNS
 from confluo.session import read_table, work_dir
@@ -33,7 +34,7 @@ def trust_employers(prev: DataFrame, curr: DataFrame) -> DataFrame:
 
 def trust_complaints(raw: DataFrame) -> DataFrame:
     """Complaint fields as text, the tax id renamed; rows without a tax id dropped."""
-    return raw.dropna(subset=["institution_tax_id"]).select(
+    return drop_null_keys(raw, ["institution_tax_id"]).select(
         *[F.col(c).alias("tax_id" if c == "institution_tax_id" else c) for c in COMPLAINT_FIELDS])
 
 
