@@ -72,9 +72,9 @@ def _tokens(df: DataFrame, col: str, t: int) -> DataFrame:
 
 
 def _fan_out_partitions(spark) -> int:
-    """Tasks for the candidate join: the shuffle width, and at least twice the cores."""
+    """Tasks for the candidate join: the shuffle width, and at least four tasks per core."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(width, 2 * spark.sparkContext.defaultParallelism)
+    return max(width, 4 * spark.sparkContext.defaultParallelism)
 
 
 def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
