@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,9 +83,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the checkpoint root for one job's own tables."""
+    """A new, unique path below the checkpoint root for one job's own tables.
+
+    Nothing is created here; Spark's writers and stream checkpoints create
+    the folders on the shared file system themselves.
+    """
     root = spark.conf.get("confluo.lake.dir", None) or f"{checkpoint_root(spark)}/confluo"
-    path = f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
