@@ -48,9 +48,11 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -
     firsts = ranges.withColumn("nth", F.dense_rank().over(order)).where(F.col("nth") <= min_documents)
     frequent = firsts.groupBy("key", "block").agg(F.max("nth").alias("documents")) \
         .groupBy("key").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+    # Stored, so that both sides of the join below are plain shuffles, which Spark splits where a line is very frequent.
+    frequent = stored(frequent.select("key"), "frequent-lines")
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("pos", F.lit(WORD)).cast("int"))
-    return lines.join(frequent.select("key"), "key", "left_semi") \
+    return lines.join(frequent, "key", "left_semi") \
         .groupBy("doc_id", "text_hash", F.floor(F.col("pos") / WORD).cast("int").alias("word")) \
         .agg(F.bit_or(bit).alias("bits")) \
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("word", "bits")).alias("drops"))
