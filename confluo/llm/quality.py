@@ -23,15 +23,15 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3
 
-#: What the rules may test, each as a share so that long and short texts compare.
+#: What the rules may test, as SQL over the statistics, each as a share so that long and short texts compare.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest(F.col("n_words"), F.lit(1)),
-    "mean_word_chars": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
-    "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "exclamations_per_word": F.col("n_exclamations") / F.greatest(F.col("n_words"), F.lit(1)),
-    "capitals_per_char": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "words": F.col("n_words").cast("double"),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "mean_word_chars": "word_chars / greatest(n_words, 1)",
+    "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "exclamations_per_word": "n_exclamations / greatest(n_words, 1)",
+    "capitals_per_char": "n_capitals / greatest(word_chars, 1)",
+    "words": "cast(n_words as double)",
 }
 
 
@@ -108,7 +108,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value >= self.threshold if self.at_least else value <= self.threshold
 
     def holds(self, values: dict[str, np.ndarray]) -> np.ndarray:
@@ -194,7 +194,7 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     s = with_statistics(rows)
     rows = s.select("doc_id", "_quality", "statistics.*") \
-        .select("_quality", *(c.alias(k) for k, c in FEATURES.items())) \
+        .select("_quality", *(F.expr(c).alias(k) for k, c in FEATURES.items())) \
         .orderBy(F.xxhash64("words", "mean_word_chars", "capitals_per_char"), *FEATURES).limit(max_labelled).collect()
     if not rows:
         return []
