@@ -43,9 +43,3 @@ def period_index(year: str | Column, quarter_no: str | Column) -> Column:
 
 def period_label_col(year: str | Column, quarter_no: str | Column) -> Column:
     return F.concat(F.lit("y"), col_of(year).cast("string"), F.lit("q"), col_of(quarter_no).cast("string"))
-
-
-def periods_frame(spark):
-    """A tiny constant frame of the periods: (period_idx, year, quarter_no, label)."""
-    rows = [(i, y, q, period_label(y, q)) for i, (y, q) in enumerate(PERIODS)]
-    return spark.createDataFrame(rows, "period_idx int, year bigint, quarter_no int, label string")

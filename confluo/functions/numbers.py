@@ -47,9 +47,9 @@ def parse_double_comma(c: str | Column, grouping: bool = True) -> Column:
 
 
 def parse_whole_number(c: str | Column) -> Column:
-    """A number printed as integer or as ``123.0``, stored as bigint."""
+    """A number printed as integer or as ``123.0``, stored as bigint; null if it is too large for one."""
     x = col_of(c)
-    return F.coalesce(parse_long(x), parse_double(x).cast("bigint"))
+    return F.coalesce(parse_long(x), parse_double(x).try_cast("bigint"))
 
 
 def first_digit(c: str | Column) -> Column:

@@ -66,21 +66,3 @@ def score_from_lcs(lcs_col: Column, a: str | Column, b: str | Column) -> Column:
 def similarity(a: str | Column, b: str | Column) -> Column:
     """The score of two string columns, 0..100."""
     return score_from_lcs(lcs(a, b), a, b)
-
-
-def may_reach(a: str | Column, b: str | Column, threshold: int) -> Column:
-    """Native filter that never rejects a pair scoring at least ``threshold``.
-
-    With n = len(a) + len(b) and d = n - 2*LCS (the insert/delete distance),
-    a score >= t needs 200*min(len) >= t*n and d <= (100 - t) * n / 100.
-    Levenshtein distance never exceeds d, so a bounded Levenshtein above that
-    limit rules the pair out without computing the LCS.
-    """
-    a, b = col_of(a), col_of(b)
-    la, lb = F.length(a), F.length(b)
-    n = la + lb
-    limit = F.floor((F.lit(100 - threshold) * n) / 100).cast("int")
-    return (
-        (F.lit(200) * F.least(la, lb) >= F.lit(threshold) * n)
-        & (F.levenshtein(a, b, limit) >= 0)
-    )

@@ -45,11 +45,6 @@ def strip_marker(c: str | Column, marker: str) -> Column:
     return trim_space(remove_literal(c, marker))
 
 
-def regex_clean(c: str | Column, pattern: str) -> Column:
-    """Remove every match of a regular expression, without trimming."""
-    return F.regexp_replace(col_of(c), pattern, "")
-
-
 def split_fields(c: str | Column, sep: str = ";") -> Column:
     """Split on every literal separator; quotes are data, empty fields kept."""
     import re

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from confluo.functions.similarity import lcs, score_from_lcs
 
 DEFAULT_THRESHOLD = 90
+MIN_THRESHOLD = 51
 
 
 def _max_distance(la: Column, lb: Column, t: int) -> Column:
@@ -41,10 +42,19 @@ def _compatible(la: Column, lb: Column, t: int) -> Column:
     return F.lit(200) * F.least(la, lb) >= F.lit(t) * (la + lb)
 
 
-Q = 3  # q-gram length of the prefix filter
-# Padding around a name so every character is covered by exactly Q grams;
-# U+FFFF is a Unicode non-character, so it never occurs in a name.
-_PAD = "\uffff" * (Q - 1)
+# Padding around a name so every character is covered by the same number of
+# grams; U+FFFF is a Unicode non-character, so it never occurs in a name.
+_PAD = "\uffff"
+
+
+def _gram_length(t: int) -> int:
+    """The longest grams (up to 3) of which a pair scoring >= t always shares one.
+
+    Two names of n characters together are at most (100 - t) * n / 100 edits
+    apart and each edit touches q grams, while the longer name has n / 2
+    grams at least: q must stay below 50 / (100 - t).
+    """
+    return 3 if t >= 84 else 2 if t >= 76 else 1
 
 
 def _max_partner_length(length: Column, t: int) -> Column:
@@ -55,19 +65,20 @@ def _max_partner_length(length: Column, t: int) -> Column:
 def _tokens(df: DataFrame, col: str, t: int) -> DataFrame:
     """The name's distinct q-grams, with the prefix size the name needs.
 
-    Every insert or delete touches at most Q gram occurrences of a name, so
-    a pair at insert/delete distance d shares all but at most Q*d of either
+    Every insert or delete touches at most q gram occurrences of a name, so
+    a pair at insert/delete distance d shares all but at most q*d of either
     name's distinct grams. Under any global gram order, two names within the
-    distance limit T therefore share a gram among each one's first Q*T + 1
+    distance limit T therefore share a gram among each one's first q*T + 1
     grams. T is taken at the name's longest compatible partner, an upper
     bound for every pair it can be in.
     """
-    name = F.col(col)
-    padded = F.concat(F.lit(_PAD), name, F.lit(_PAD))
-    n = F.length(padded) - (Q - 1)
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, Q)))
+    name, q = F.col(col), _gram_length(t)
+    pad = F.lit(_PAD * (q - 1))
+    padded = F.concat(pad, name, pad)
+    n = F.length(padded) - (q - 1)
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, q)))
     length = F.length(name)
-    prefix = F.lit(Q) * _max_distance(length, _max_partner_length(length, t), t) + 1
+    prefix = F.lit(q) * _max_distance(length, _max_partner_length(length, t), t) + 1
     return df.select(name.alias("_n"), length.alias("_l"), prefix.alias("_p"), F.explode(grams).alias("_g"))
 
 
@@ -97,8 +108,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b
     length test and a bounded Levenshtein test.
     """
     t = int(threshold)
-    if not 0 < t <= 100:
-        raise ValueError("threshold must be in (0, 100]")
+    if not MIN_THRESHOLD <= t <= 100:
+        raise ValueError(f"threshold must be from {MIN_THRESHOLD} to 100")
     lt = _tokens(left, a, t)
     rt = _tokens(right, b, t)
     freq = lt.select("_g").unionAll(rt.select("_g")).groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))

@@ -34,26 +34,6 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def filter_valid(df: DataFrame, name_col: str) -> DataFrame:
-    """Keep records whose name field exists and is not empty."""
-    c = F.col(name_col)
-    return df.where(c.isNotNull() & (c != ""))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows equal in every column (null equals null)."""
-    return df.dropDuplicates()
-
-
-def count_copies(df: DataFrame, cols: list[str], name: str = "copies") -> DataFrame:
-    """One row per distinct combination of ``cols`` with how many rows had it.
-
-    A hash aggregate with map-side partial counts, so a combination repeated
-    millions of times costs one row per map task in the shuffle.
-    """
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
-
-
 def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key (nulls equal): the row greatest by ``order``, nulls lowest.
 

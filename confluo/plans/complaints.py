@@ -291,15 +291,18 @@ def complaint_kind_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def institution_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per institution: quarters reported, first and last, and the quarters skipped between."""
+    """Per institution: quarters reported, first and last, and the quarters skipped between.
+
+    Institutions without a row in any listed quarter have 0, nulls and an empty list.
+    """
     cur = complaint_current(spark, base_dir)
-    idx = cur.select("institution_clean", period_index(F.col("year"), F.col("quarter_no")).alias("p")) \
-        .where(F.col("p").isNotNull())
+    idx = cur.select("institution_clean", period_index(F.col("year"), F.col("quarter_no")).alias("p"))
     per = idx.groupBy("institution_clean").agg(F.collect_set("p").alias("ps"),
                                                F.min("p").alias("first"), F.max("p").alias("last"))
     labels = F.array(*[F.lit(x) for x in PERIOD_LABELS])
-    missing_idx = F.filter(F.sequence(F.col("first"), F.col("last")),
-                           lambda i: ~F.array_contains(F.col("ps"), i))
+    between = F.when(F.col("first").isNotNull(), F.sequence(F.col("first"), F.col("last"))) \
+        .otherwise(F.array().cast("array<int>"))
+    missing_idx = F.filter(between, lambda i: ~F.array_contains(F.col("ps"), i))
     return per.select(
         "institution_clean",
         F.size("ps").cast("int").alias("periods_present"),

@@ -88,14 +88,12 @@ def bank_employer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def wide_report_json(spark: SparkSession, base_dir: str, out_path: str | None = None,
                      block_size: int = 1000) -> DataFrame:
-    """Bank-employer records as JSON blocks of at most ``block_size`` rows, one file per block."""
-    from confluo.sinks.files import write_text_per_key
+    """Bank-employer records as JSON blocks of at most ``block_size`` rows, a line for each block."""
+    from confluo.sinks.files import write_json_lines
     blocks = json_blocks(bank_employer_join(spark, base_dir), BANK_EMPLOYER_FIELDS, block_size)
     path = out_path or work_dir(spark, "wide_report_json")
-    write_text_per_key(blocks, path, "block_id", "data")
-    return spark.read.text(path).select(F.col("block_id").cast("bigint").alias("block_id"),
-                                        F.col("value").alias("data")) \
-        .select("block_id", F.size(F.from_json("data", "data array<string>")["data"]).cast("int").alias("rows"), "data")
+    write_json_lines(blocks, path)
+    return spark.read.schema("block_id bigint, rows int, data string").json(path)
 
 
 def wide_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,15 +42,16 @@ def deliver(banks: DataFrame, employers: DataFrame, complaints: DataFrame) -> Da
     """Complaints of banks that have employer ratings, deduplicated.
 
     Banks join employers on name, complaints join that on the tax id as
-    exact text. Duplicates are removed over all columns before the spaces
-    of ``ccs_clients`` are trimmed, so rows differing only in padding stay.
+    exact text. Every input column is in the output, so duplicates are removed
+    from the inputs and the wide result needs no shuffle of its own. The spaces
+    of ``ccs_clients`` are trimmed last, so rows differing only in padding stay.
     """
-    be = banks.join(employers, "name")
-    joined = complaints.join(be, "tax_id")
+    be = banks.select("name", "segment", "tax_id").distinct().join(
+        employers.select(*EMPLOYER_COLUMNS).distinct(), "name")
+    joined = complaints.select(*DELIVERY_COMPLAINT_COLUMNS).distinct().join(be, "tax_id")
     employer_rest = [c for c in EMPLOYER_COLUMNS if c != "name"]
     cols = [*DELIVERY_COMPLAINT_COLUMNS, "name", "segment", *employer_rest]
-    deduped = joined.select(*cols).dropDuplicates()
-    return deduped.withColumn("ccs_clients", F.trim(F.col("ccs_clients")))
+    return joined.select(*cols).withColumn("ccs_clients", F.trim(F.col("ccs_clients")))
 
 
 def trusted_employers(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

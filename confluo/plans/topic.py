@@ -23,6 +23,8 @@ DECODED_COLUMNS = ["partition_id", "msg_offset", "published_at", "status", *COMP
 _CORRUPT = "_corrupt_record"
 # A bare NaN token read into a text field comes back as this text.
 _BARE_NAN = '"NaN"'
+# One flat object and nothing after it; braces may stand in quoted text only.
+_ONE_OBJECT = r'\s*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}\s*+'
 _JSON_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in COMPLAINT_HEADER]
                             + [T.StructField(_CORRUPT, T.StringType())])
 
@@ -44,8 +46,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     with a decimal comma when it has one, the tax id as an 8-digit root.
     """
     parsed = messages.select(*MESSAGE_KEY, "published_at", F.from_json(
-        "value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}).alias("_j"))
-    ok = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+        "value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true",
+                  "allowSingleQuotes": "false"}).alias("_j"),
+        F.col("value").rlike(f"^{_ONE_OBJECT}\\z").alias("_whole"))
+    ok = F.col("_whole") & F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
     j = {f: F.col("_j").getField(h) for f, h in zip(COMPLAINT_FIELDS, COMPLAINT_HEADER)}
     tax = parse_double(_number(j["institution_tax_id"]))
     scr = _number(j["scr_clients"])
@@ -54,7 +58,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "quarter": _text(j["quarter"]),
         "category": _text(j["category"]),
         "kind": _text(j["kind"]),
-        "institution_tax_id": F.when(tax == F.floor(tax), F.format_string("%08d", tax.cast("bigint"))),
+        "institution_tax_id": F.when(tax == tax.try_cast("bigint"), F.format_string("%08d", tax.try_cast("bigint"))),
         "institution": _text(j["institution"]),
         "complaint_index": parse_double_comma(_number(j["complaint_index"]), grouping=False),
         "upheld": parse_whole_number(_number(j["upheld"])),
@@ -164,7 +168,7 @@ def topic_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_messages(decoded: DataFrame, lateness_days: int = 180) -> DataFrame:
     """Messages published more than ``lateness_days`` after the end of the quarter they report."""
     q = F.substring(F.col("quarter"), 1, 1)
-    ok = decoded.where((F.col("status") == "ok") & F.col("year").isNotNull() & q.isin("1", "2", "3", "4"))
+    ok = decoded.where((F.col("status") == "ok") & F.col("year").between(1, 9998) & q.isin("1", "2", "3", "4"))
     quarter_no = q.cast("int")
     end_year = F.when(quarter_no == 4, F.col("year") + 1).otherwise(F.col("year"))
     end_month = F.when(quarter_no == 4, F.lit(1)).otherwise(quarter_no * 3 + 1)

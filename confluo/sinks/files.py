@@ -15,9 +15,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     """Write Parquet partitioned by ``partition_cols``, replacing only the partitions present.
 
     Null partition values go to Hive's default null partition. The rows are
-    clustered by partition first so each task writes few files.
+    clustered by partition first so each task writes few files; Spark splits
+    a large partition over several tasks.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
@@ -26,7 +27,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = True,
                     mode: str = "overwrite", header_names: list[str] | None = None) -> None:
-    """Write delimited UTF-8 text; nulls are empty fields.
+    """Write delimited UTF-8 text; nulls are empty fields and blanks around values stay.
 
     ``header_names`` renames the columns in the written header, so a fixed
     header (accents and spaces included) can be produced.
@@ -34,15 +35,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = Tru
     out = df if header_names is None else df.toDF(*header_names)
     (out.write.mode(mode)
         .option("sep", sep).option("header", header).option("encoding", "UTF-8")
-        .option("nullValue", "").option("emptyValue", "")
+        .option("nullValue", "").option("emptyValue", "").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
-def append_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Append rows to a growing delimited dataset; each part file carries the header."""
-    write_delimited(df, path, sep=sep, header=True, mode="append")
-
-
 def fan_out(df: DataFrame, writers: list) -> None:
     """Send one intermediate result to several sinks, computing it once.
 
@@ -56,10 +53,9 @@ def fan_out(df: DataFrame, writers: list) -> None:
         cached.unpersist()
 
 
-def write_text_per_key(df: DataFrame, path: str, key: str, text: str) -> None:
-    """One text file per key value: rows are clustered by key, written under key=... folders."""
-    (df.select(key, text).repartition(key)
-       .write.mode("overwrite").partitionBy(key).text(path))
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """One JSON object per line; nulls are written as JSON null."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

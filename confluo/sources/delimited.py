@@ -90,11 +90,3 @@ def read_typed(spark: SparkSession, paths: str | list[str], fields: list[Field],
     raw = (spark.read.schema(schema).option("sep", sep).option("header", skip_header)
            .option("encoding", encoding).option("quote", NO_QUOTE).option("enforceSchema", True).csv(paths))
     return raw.select(*[_parse(F.col(f"_c{i}"), f).alias(f.name) for i, f in enumerate(fields)])
-
-
-def union_by_position(*frames: DataFrame) -> DataFrame:
-    """Concatenate frames by column position, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out
