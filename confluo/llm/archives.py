@@ -189,7 +189,9 @@ def look_up(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
                     if places := block(k).get(key):
                         yield pa.RecordBatch.from_pylist(places)
                     k += 1
-    ordered = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    # A fixed number of tasks: each key costs a read, so the few bytes of the keys say nothing about the work.
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
     return ordered.mapInArrow(run, "file string, offset long, length long")
 
 
