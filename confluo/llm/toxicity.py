@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.llm.common import stored
+from confluo.llm.near_duplicates import with_fingerprints
 from confluo.llm.wordcodes import WordCodes
 from confluo.session import read_table
 
@@ -42,6 +43,8 @@ MIN_STEM_DOCUMENTS = 4
 MIN_LOG_ODDS = 3.0
 #: How unlikely a stem's excess of toxic documents must be as chance: the exponent of its bound.
 MIN_SURPRISE = 6.0
+#: Toxic texts whose fingerprints differ in no more bits count as copies when words are counted.
+COPY_BITS = 8
 
 #: Each transducer: (state, word class) -> (next state, factor for the word). Missing arcs keep factor 1 and step down
 #: one state, so that what a word opens closes again after a few others. An insult's own weight is its factor.
@@ -122,9 +125,32 @@ class Grammar:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * total + c * most))))
 
 
+def _leaders(prints: np.ndarray, radius: int) -> np.ndarray:
+    """Fingerprints of which no two are within ``radius`` bits, and every other one is near one of them."""
+    rest, found = np.unique(prints), []
+    while len(rest):
+        found.append(rest[0])
+        rest = rest[np.bitwise_count(rest ^ rest[0]) > radius]
+    return np.array(found, np.int64)
+
+
+def without_copies(texts: DataFrame, radius: int = COPY_BITS) -> DataFrame:
+    """One of each group of near copies, for a sample small enough that its fingerprints fit on the driver.
+
+    Every word of a text that was copied fifty times would look like a mark of its label.
+    """
+    rows = with_fingerprints(texts.select(F.lit(None).cast("long").alias("doc_id"), "text")).collect()
+    by_print = {r["fingerprint"]: r["text_hash"] for r in rows}
+    kept = [(by_print[p],) for p in _leaders(np.array(list(by_print), np.int64), radius).tolist()]
+    hashes = texts.sparkSession.createDataFrame(kept, "_kept long")
+    return texts.join(F.broadcast(hashes), F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_kept")) \
+        .drop("_kept").dropDuplicates(["text"])
+
+
 def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Stems that mark toxic documents, with their log odds; ``labelled`` has text and toxic (0 or 1).
 
+    Of near copies among the toxic documents one counts.
     Tasks count documents by stem, first over the toxic ones, which gives a
     bounded list of candidates, then over all for those candidates.
     """
@@ -140,8 +166,10 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
                 pa.array([c[n] for n in names], pa.int64()) for c in (toxic, clean))], ["stem", "toxic", "clean"])
         return df.mapInArrow(run, "stem string, toxic long, clean long").groupBy("stem") \
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    toxic_texts = stored(without_copies(labelled.where("toxic = 1")), "toxic-texts")
+    labelled = labelled.where("toxic = 0").unionByName(toxic_texts)
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    candidates = {r["stem"] for r in counted(labelled.where("toxic = 1"), None)
+    candidates = {r["stem"] for r in counted(toxic_texts, None)
                   .where(F.col("toxic") >= MIN_STEM_DOCUMENTS).orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS)
                   .collect()}
     if not candidates or not sizes.get(0):
