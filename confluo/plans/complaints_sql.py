@@ -193,7 +193,10 @@ present AS (
   SELECT DISTINCT institution_clean, p FROM complaint_current JOIN periods ON year = py AND quarter_no = pq
 ),
 labels AS (SELECT p, 'y' || py || 'q' || pq AS label FROM periods),
-span AS (SELECT institution_clean, count(*) AS n, min(p) AS lo, max(p) AS hi FROM present GROUP BY institution_clean)
+names AS (SELECT DISTINCT institution_clean FROM complaint_current),
+span AS (SELECT n.institution_clean, count(p) AS n, min(p) AS lo, max(p) AS hi
+         FROM names n LEFT JOIN present x ON n.institution_clean IS NOT DISTINCT FROM x.institution_clean
+         GROUP BY n.institution_clean)
 SELECT s.institution_clean, CAST(s.n AS INTEGER) AS periods_present,
        (SELECT label FROM labels WHERE p = s.lo) AS first_period,
        (SELECT label FROM labels WHERE p = s.hi) AS last_period,
