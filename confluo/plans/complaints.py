@@ -306,8 +306,8 @@ def institution_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.select(
         "institution_clean",
         F.size("ps").cast("int").alias("periods_present"),
-        F.element_at(labels, F.col("first") + 1).alias("first_period"),
-        F.element_at(labels, F.col("last") + 1).alias("last_period"),
+        F.when(F.col("first").isNotNull(), F.element_at(labels, F.col("first") + 1)).alias("first_period"),
+        F.when(F.col("last").isNotNull(), F.element_at(labels, F.col("last") + 1)).alias("last_period"),
         F.transform(missing_idx, lambda i: F.element_at(labels, i + 1)).alias("missing"))
 
 
