@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def derive_column(df: DataFrame, name: str, sql_expression: str, data_type: str | None = None,
@@ -37,8 +38,7 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key (nulls equal): the row greatest by ``order``, nulls lowest.
 
-    Implemented as ``max_by`` in a hash aggregate, so it combines map-side and
-    never sorts a whole key group; a hot key costs one partial row per task.
+    ``max_by`` combines map-side, so a hot key costs one partial row per task.
     """
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -99,3 +99,41 @@ def upsert_latest(spark: SparkSession, table_path: str, updates: DataFrame,
         merged = current.unionByName(updates.select(*current.columns))
     merged = latest_per_key(merged, key, order)
     return write_version(spark, table_path, merged, 0 if current_version is None else current_version + 1)
+
+
+def read_merged(spark: SparkSession, table_path: str, schema: StructType, partitions: list[str]) -> DataFrame:
+    """The table ``merge_partitions`` keeps at ``table_path``: each partition from its newest version."""
+    from confluo.sinks.files import committed_versions
+
+    folders = [f"{table_path}/version={v}" for v in committed_versions(spark, table_path)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    versioned = StructType([*schema.fields, StructField("version", LongType())])
+    rows = spark.read.schema(versioned).option("basePath", table_path).parquet(*folders)
+    newest = rows.groupBy(*partitions).agg(F.max("version").alias("_newest")) \
+        .select(*[F.col(c).alias(f"_{c}") for c in partitions], "_newest")
+    same = F.col("version") == F.col("_newest")
+    for c in partitions:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(newest, same, "left_semi").select(*schema.names)
+
+
+def merge_partitions(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str],
+                     order: list[str | Column], partitions: list[str]) -> None:
+    """Merge ``updates`` into the keyed, partitioned Parquet table at ``table_path``.
+
+    As ``upsert_latest``, but a merge writes only the partitions that the
+    updates touch. ``partitions`` belong to the key, so no record changes its
+    partition. A merge that stops half way leaves the table as it was.
+    """
+    from confluo.sinks.files import latest_version
+
+    newest = latest_version(spark, table_path)
+    touched = updates.select(*[F.col(c).alias(f"_{c}") for c in partitions]).distinct()
+    same = F.lit(True)
+    for c in partitions:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    current = read_merged(spark, table_path, updates.schema, partitions).join(touched, same, "left_semi")
+    merged = latest_per_key(current.unionByName(updates), key, order)
+    merged.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(
+        f"{table_path}/version={0 if newest is None else newest + 1}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from confluo.functions.keys import normalize_tax_id
 from confluo.functions.text import PRUDENTIAL_MARKER, remove_literal, strip_marker
 from confluo.operators.records import first_per_key
-from confluo.session import read_table
+from confluo.session import read_table, work_dir
 
 
 def clean_banks(registry: DataFrame) -> DataFrame:
@@ -21,10 +21,8 @@ def clean_banks(registry: DataFrame) -> DataFrame:
 
 
 def trust_banks(registry: DataFrame) -> DataFrame:
-    """The ';' and tab registry files united by position; marker removed without trimming."""
-    csv = registry.where(F.col("source_file").endswith(".csv"))
-    tsv = registry.where(F.col("source_file").endswith(".tsv"))
-    both = csv.select("segment", "tax_id", "name").union(tsv.select("segment", "tax_id", "name"))
+    """The rows of the ';' and tab registry files; marker removed without trimming."""
+    both = registry.where(F.col("source_file").endswith(".csv") | F.col("source_file").endswith(".tsv"))
     return both.select("segment", "tax_id", remove_literal(F.col("name"), PRUDENTIAL_MARKER).alias("name"))
 
 
@@ -96,3 +94,31 @@ def trusted_banks(spark: SparkSession, base_dir: str, out_path: str | None = Non
     """Raw-to-trusted bank step: write the trusted banks Parquet dataset and return it read back."""
     from confluo.plans.layered import store_trusted
     return store_trusted(spark, trust_banks(read_table(spark, base_dir, "bank_registry")), "banks", out_path)
+
+
+def add_missing_banks(spark: SparkSession, dimension_path: str, registry: DataFrame) -> DataFrame:
+    """Append the registry banks whose tax id the stored dimension lacks; returns the dimension read back.
+
+    A new row takes the smallest name of its tax id, then the smallest segment.
+    Its ``bank_id`` follows the greatest one in use. A second load adds nothing.
+    """
+    stored = spark.read.parquet(dimension_path)
+    known = stored.select(normalize_tax_id("tax_id").alias("tax_id"))
+    banks = clean_banks(registry).select(normalize_tax_id("tax_id").alias("tax_id"), "name", "segment") \
+        .where((F.col("name") != "") & (F.col("tax_id") != ""))
+    missing = first_per_key(banks.join(known, "tax_id", "left_anti"), ["tax_id"],
+                            ["name", F.col("segment").isNull(), "segment"])
+    last_id = stored.agg(F.coalesce(F.max("bank_id"), F.lit(0))).first()[0]
+    missing.select((F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("bank_id"),
+                   F.col("name").alias("bank_name"), "segment", "tax_id", F.current_timestamp().alias("created_at"),
+                   F.lit(True).alias("inserted")).write.mode("append").parquet(dimension_path)
+    return spark.read.schema(stored.schema).parquet(dimension_path)
+
+
+def bank_dimension_refresh(spark: SparkSession, base_dir: str, dimension_path: str | None = None) -> DataFrame:
+    """The bank dimension after loading the registry banks it lacks, new rows marked ``inserted``."""
+    path = dimension_path or work_dir(spark, "bank_dimension")
+    read_table(spark, base_dir, "bank_dimension").select(
+        "bank_id", "bank_name", "segment", "tax_id", "created_at", F.lit(False).alias("inserted")) \
+        .write.mode("overwrite").parquet(path)
+    return add_missing_banks(spark, path, read_table(spark, base_dir, "bank_registry"))

@@ -16,15 +16,19 @@ from confluo.functions.keys import (PERIOD_LABELS, PERIODS, normalize_tax_id, pe
 from confluo.functions.numbers import (first_digit, parse_double, parse_double_comma, parse_long,
                                        parse_whole_number)
 from confluo.functions.text import CONGLOMERATE_MARKER, clean_text, encode_line, strip_marker
-from confluo.operators.records import collect_issues, drop_null_keys, issue, latest_per_key, split_quarantine
+from confluo.operators.records import (collect_issues, drop_null_keys, issue, latest_per_key, merge_partitions,
+                                       read_merged, split_quarantine)
 from confluo.schemas import (COMPLAINT_FIELDS, COMPLAINT_HEADER, SCR_DECIMAL_COMMA_PERIODS)
-from confluo.session import read_table
+from confluo.session import read_table, work_dir
+from confluo.sinks.files import write_partitioned
+from confluo.sinks.messages import to_folder
 
 TYPED_ORDER = [
     "source_file", "loaded_at", "year", "quarter_no", "category", "kind", "institution_tax_id",
     "institution", "institution_clean", "complaint_index", "upheld", "regulated_other",
     "unregulated", "total_complaints", "total_clients", "ccs_clients", "scr_clients",
 ]
+QUARTER = ["year", "quarter_no"]
 CURRENT_KEY = ["year", "quarter_no", "kind", "institution_clean", "institution_tax_id"]
 # Tie-break among the latest rows of a key: greatest counts first, nulls lowest.
 CURRENT_ORDER = [
@@ -123,6 +127,51 @@ def complaint_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_complaints(complaints_typed(spark, base_dir))
 
 
+def merge_complaints(spark: SparkSession, table_path: str, typed: DataFrame) -> DataFrame:
+    """Merge typed rows into the stored table of current records and return that table.
+
+    Only the quarters with new rows are written. Rows may come in any split
+    and order, and again: the table stays the same.
+    """
+    merge_partitions(spark, table_path, typed.where(F.col("institution_clean").isNotNull()), CURRENT_KEY,
+                     CURRENT_ORDER, QUARTER)
+    return read_merged(spark, table_path, typed.schema, QUARTER).select(*TYPED_ORDER)
+
+
+def store_current_complaints(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge every report row into the stored table of current complaint records."""
+    return merge_complaints(spark, table_path or work_dir(spark, "complaint_current"),
+                            complaints_typed(spark, base_dir))
+
+
+def merge_complaints_by_load_year(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """The stored table of current records after merging the report rows one load year after another."""
+    path = table_path or work_dir(spark, "complaint_current_merge")
+    raw = read_table(spark, base_dir, "complaint_reports")
+    years = [r.y for r in raw.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        loaded = F.col("loaded_at").isNull() if y is None else (
+            (F.col("loaded_at") >= F.make_timestamp(F.lit(y), *[F.lit(x) for x in (1, 1, 0, 0, 0)]))
+            & (F.col("loaded_at") < F.make_timestamp(F.lit(y + 1), *[F.lit(x) for x in (1, 1, 0, 0, 0)])))
+        merge_complaints(spark, path, typed_complaints(raw.where(loaded)))
+    return read_merged(spark, path, typed_complaints(raw).schema, QUARTER).select(*TYPED_ORDER)
+
+
+def complaint_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each complaint record with the time it was valid.
+
+    A load that repeats the figures before it makes no new version.
+    """
+    typed = complaints_typed(spark, base_dir).where(F.col("institution_clean").isNotNull())
+    loads = latest_per_key(typed, [*CURRENT_KEY, "loaded_at"], CURRENT_ORDER[1:])
+    in_time = Window.partitionBy(*CURRENT_KEY).orderBy("loaded_at")
+    figures = F.struct(*[c for c in TYPED_ORDER if c not in ("source_file", "loaded_at")])
+    versions = loads.withColumn("_same", figures.eqNullSafe(F.lag(figures).over(in_time))).where(~F.col("_same"))
+    return versions.select(*[c for c in TYPED_ORDER if c != "loaded_at"],
+                           F.row_number().over(in_time).cast("int").alias("version"),
+                           F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(in_time).alias("valid_to"))
+
+
 def ingest_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows received per complaint source file, with first and last load time."""
     raw = read_table(spark, base_dir, "complaint_reports")
@@ -157,9 +206,38 @@ def topic_publish_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw.select("source_file", F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def publish_complaints(spark: SparkSession, base_dir: str, topic_path: str | None = None) -> DataFrame:
+    """Send each complaint row as one JSON message to a topic folder; returns the messages sent.
+
+    Publishing to the same folder again replaces the messages.
+    """
+    path = topic_path or work_dir(spark, "complaint_topic")
+    messages = topic_publish_json(spark, base_dir)
+    to_folder(messages, path)
+    return spark.read.schema(messages.schema).parquet(path)
+
+
 def complaint_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule failures of typed complaint rows: totals vs parts, index vs upheld per million clients."""
-    return consistency_failures(complaints_typed(spark, base_dir))
+    return consistency_failures(store_checked(spark, complaints_typed(spark, base_dir)).where(~F.col("consistent")))
+
+
+def complaints_consistent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed complaint rows that break neither consistency rule, from the stored checked dataset."""
+    return store_checked(spark, complaints_typed(spark, base_dir)).where("consistent").select(*TYPED_ORDER)
+
+
+def store_checked(spark: SparkSession, typed: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Store typed rows by whether they pass the consistency rules, and return them read back.
+
+    ``consistent=true`` is the dataset for later jobs, ``consistent=false`` the
+    quarantine with each failing row once and its ``_failures``. One write
+    makes both, so every row is in exactly one of them.
+    """
+    path = out_path or work_dir(spark, "complaints_checked")
+    checked = consistency_checks(typed).withColumn("consistent", F.size("_failures") == 0)
+    checked.write.mode("overwrite").partitionBy("consistent").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path)
 
 
 def consistency_checks(typed: DataFrame) -> DataFrame:
@@ -181,20 +259,14 @@ def consistency_checks(typed: DataFrame) -> DataFrame:
     return typed.withColumn("_failures", failures)
 
 
-def consistency_failures(typed: DataFrame) -> DataFrame:
-    """The quarantine: one row per failed rule per typed row."""
-    checked = consistency_checks(typed)
+def consistency_failures(checked: DataFrame) -> DataFrame:
+    """One row per failed rule of each row that ``consistency_checks`` marked."""
     return checked.select("source_file", "year", "quarter_no", "institution",
                           F.explode("_failures").alias("_f")).select(
         "source_file", "year", "quarter_no", "institution",
         F.col("_f.rule").alias("rule"), F.col("_f.expected").alias("expected"), F.col("_f.actual").alias("actual"))
 
 
-def consistent_rows(typed: DataFrame) -> DataFrame:
-    """The typed rows that pass both rules, unchanged."""
-    return consistency_checks(typed).where(F.size("_failures") == 0).drop("_failures")
-
-
 def _period_totals(current: DataFrame) -> DataFrame:
     """Sum of total complaints per institution and reporting period (the 15 quarters)."""
     idx = period_index(F.col("year"), F.col("quarter_no"))
@@ -207,10 +279,9 @@ def _period_totals(current: DataFrame) -> DataFrame:
 def institution_quarter_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarter-over-quarter change of each institution's total complaints."""
     totals = _period_totals(complaint_current(spark, base_dir))
-    prev = totals.select(F.col("institution_clean").alias("_inst"), (F.col("period_idx") + 1).alias("_next"),
-                         F.col("total").alias("previous_total"))
-    joined = totals.join(prev, (totals.institution_clean == prev._inst) & (totals.period_idx == prev._next), "left")
-    return joined.select(
+    in_time = Window.partitionBy("institution_clean").orderBy("period_idx")
+    follows = F.lag("period_idx").over(in_time) == F.col("period_idx") - 1
+    return totals.withColumn("previous_total", F.when(follows, F.lag("total").over(in_time))).select(
         "institution_clean", "year", "quarter_no", F.col("total").cast("bigint").alias("total"),
         F.col("previous_total").cast("bigint").alias("previous_total"),
         (F.col("total") - F.col("previous_total")).cast("bigint").alias("change"))
@@ -379,7 +450,8 @@ def quarters_wide(typed: DataFrame, quarters: list[tuple[int, int]] = WIDE_QUART
 
 def complaint_quarters_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven quarterly complaint tables joined on institution into 49 measure columns."""
-    return quarters_wide(complaints_typed(spark, base_dir))
+    listed = F.struct("year", "quarter_no").isin([F.struct(F.lit(y), F.lit(q)) for y, q in WIDE_QUARTERS])
+    return quarters_wide(store_by_quarter(spark, complaints_typed(spark, base_dir).where(listed)))
 
 
 def complaints_partitioned_store(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -389,12 +461,14 @@ def complaints_partitioned_store(spark: SparkSession, base_dir: str, out_path: s
     input. Without ``out_path`` the store goes to a new folder under the
     session's checkpoint root.
     """
-    from confluo.session import work_dir
-    from confluo.sinks.files import write_partitioned
-    typed = complaints_typed(spark, base_dir)
+    return store_by_quarter(spark, complaints_typed(spark, base_dir), out_path)
+
+
+def store_by_quarter(spark: SparkSession, typed: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Write typed rows partitioned by quarter and return the store, whose readers skip other quarters."""
     path = out_path or work_dir(spark, "complaints_by_quarter")
-    write_partitioned(typed, path, ["year", "quarter_no"])
-    return typed
+    write_partitioned(typed, path, QUARTER)
+    return spark.read.schema(typed.schema).parquet(path).select(*TYPED_ORDER)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["PERIODS"]

@@ -70,18 +70,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, table_path: str) -> int | None:
-    """Highest ``version=N`` folder holding a committed (_SUCCESS) write, or None."""
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """The ``version=N`` folders holding a committed (_SUCCESS) write, ascending."""
     fs, hpath = _fs_path(spark, table_path)
     if not fs.exists(hpath):
-        return None
+        return []
     versions = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith("version=") and fs.exists(
                 spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    return sorted(versions)
+
+
+def latest_version(spark: SparkSession, table_path: str) -> int | None:
+    """The newest committed version, or None."""
+    return max(committed_versions(spark, table_path), default=None)
 
 
 def write_version(spark: SparkSession, table_path: str, df: DataFrame, version: int) -> DataFrame:
