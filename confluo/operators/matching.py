@@ -97,9 +97,11 @@ def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
-                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                    threshold: int = DEFAULT_THRESHOLD, once: bool = False) -> DataFrame:
     """Distinct (a, b, _hits) pairs that may score >= threshold; every such pair is included.
 
+    With ``once`` only pairs with a < b are formed, for names matched among themselves.
+
     ``left`` and ``right`` hold distinct non-empty names in columns ``a``
     and ``b``. Candidates share a token in their prefixes (prefix filter,
     after Xiao et al., "Ed-Join", PVLDB 2008); token frequencies are counted
@@ -120,6 +122,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b
     lp = _prefixes(lt, freq).repartition(_fan_out_partitions(left.sparkSession))
     rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g")
     joined = lp.join(rp, "_g").where(_compatible(F.col("_l"), F.col("_k"), t))
+    if once:
+        joined = joined.where(F.col("_n") < F.col("_m"))
     # Pairs are grouped on an explicit hash partitioning of the same width,
     # so the per-pair tests below also run on every core.
     width = _fan_out_partitions(left.sparkSession)
@@ -133,9 +137,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b
 
 
 def scored_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
-                 threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """All (a, b, score) with score >= threshold, exact and lossless."""
-    pairs = candidate_pairs(left, right, a, b, threshold)
+                 threshold: int = DEFAULT_THRESHOLD, once: bool = False) -> DataFrame:
+    """All (a, b, score) with score >= threshold, exact and lossless; with ``once`` only those with a < b."""
+    pairs = candidate_pairs(left, right, a, b, threshold, once)
     # The LCS reads the aggregate's count, so Catalyst cannot push the score
     # filter (and the Python UDF in it) below the de-duplication of pairs.
     with_lcs = pairs.select(a, b, F.when(F.col("_hits") > 0, lcs(a, b)).alias("_lcs"))
@@ -160,11 +164,3 @@ def best_match(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
         F.min_by(F.struct(F.col(b), F.col("score")), F.struct(-F.col("score"), F.col(b))).alias("_m")
     ).select(a, F.col("_m")[b].alias(b), F.col("_m.score").alias("score"))
     return exact.unionByName(best)
-
-
-def best_among_candidates(cands: DataFrame, key_cols: list[str], b: str = "b", score: str = "score") -> DataFrame:
-    """Reduce candidate rows to the best per key: highest score, then smallest name."""
-    others = [c for c in cands.columns if c not in key_cols]
-    return cands.groupBy(*key_cols).agg(
-        F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(-F.col(score), F.col(b))).alias("_m")
-    ).select(*key_cols, *[F.col("_m")[c].alias(c) for c in others])

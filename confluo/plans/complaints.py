@@ -450,7 +450,7 @@ def quarters_wide(typed: DataFrame, quarters: list[tuple[int, int]] = WIDE_QUART
 
 def complaint_quarters_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven quarterly complaint tables joined on institution into 49 measure columns."""
-    listed = F.struct("year", "quarter_no").isin([F.struct(F.lit(y), F.lit(q)) for y, q in WIDE_QUARTERS])
+    listed = (F.col("year") * 10 + F.col("quarter_no")).isin([y * 10 + q for y, q in WIDE_QUARTERS])
     return quarters_wide(store_by_quarter(spark, complaints_typed(spark, base_dir).where(listed)))
 
 

@@ -45,20 +45,33 @@ def dimension_by_name(dimension: DataFrame) -> DataFrame:
     return first_per_name(dimension.where(F.col("bank_name").isNotNull() & (F.length("bank_name") > 0)))
 
 
-def enrich_lines(lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Queue data lines matched to the dimension by name (score >= 90), with three bank columns appended.
+def judge_lines(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every data line with the bank its name matches (score >= 90) or the reason it has none.
 
     Distinct names are matched once; the (name -> bank) table is joined back
-    to the lines on the exact name.
+    to the lines on the exact name. ``reason`` is null for matched lines.
     """
-    named = institution_field(lines)
-    dim = dimension_by_name(dimension)
-    matches = match_table(named.select("institution"), "institution", dim)
     fields = split_fields("body", ";")
-    rows = named.join(matches, "institution")
-    return rows.select("message_id", *[F.get(fields, i).alias(c) for i, c in enumerate(COMPLAINT_FIELDS)],
-                       F.col("_d_segment").alias("segment"), F.col("_d_tax_id").alias("tax_id"),
-                       F.col("_d_bank_name").alias("bank_name"))
+    named = lines.select("*", fields.alias("_fields"), F.get(fields, NAME_FIELD).alias("_name"))
+    matches = match_table(named.select("_name"), "_name", dimension_by_name(dimension))
+    reason = (F.when(F.size("_fields") <= NAME_FIELD, F.lit("short_line"))
+              .when(F.col("_name") == "", F.lit("empty_name"))
+              .when(F.col("_d_bank_name").isNull(), F.lit("no_match")))
+    return named.join(matches, "_name", "left").select(
+        *lines.columns, reason.alias("reason"), *[F.get("_fields", i).alias(c) for i, c in enumerate(COMPLAINT_FIELDS)],
+        F.col("_d_segment").alias("segment"), F.col("_d_tax_id").alias("tax_id"),
+        F.col("_d_bank_name").alias("bank_name"))
+
+
+def matched_lines(judged: DataFrame) -> DataFrame:
+    """The lines with a bank: message id, the 14 fields and the three bank columns."""
+    return judged.where(F.col("reason").isNull()).select("message_id", *COMPLAINT_FIELDS, "segment", "tax_id", "bank_name")
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines without a bank, with the reason."""
+    return judged.where(F.col("reason").isNotNull()).select(
+        "message_id", "object_key", "line_no", "sent_at", "reason", "body")
 
 
 def match_table(names: DataFrame, name_col: str, dim: DataFrame) -> DataFrame:
@@ -72,20 +85,14 @@ def match_table(names: DataFrame, name_col: str, dim: DataFrame) -> DataFrame:
         F.col("a").alias(name_col), *[f"_d_{c}" for c in dim.columns])
 
 
-def reject_lines(lines: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Data lines the enrichment dropped, with the reason."""
-    fields = split_fields("body", ";")
-    missing = lines.join(enriched.select("message_id"), "message_id", "left_anti")
-    reason = (F.when(F.size(fields) <= NAME_FIELD, F.lit("short_line"))
-              .when(F.get(fields, NAME_FIELD) == "", F.lit("empty_name"))
-              .otherwise(F.lit("no_match")))
-    return missing.select("message_id", reason.alias("reason"), "body")
-
-
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return data_lines(read_table(spark, base_dir, "queue_messages"))
 
 
+def judged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return judge_lines(_lines(spark, base_dir), read_table(spark, base_dir, "bank_dimension"))
+
+
 def queue_data_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The drained queue: data messages once each, headers and redeliveries removed."""
     return _lines(spark, base_dir)
@@ -98,13 +105,12 @@ def queue_institution_field(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def queue_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue data lines fuzzy-matched to the bank dimension, with segment, tax id and name."""
-    return enrich_lines(_lines(spark, base_dir), read_table(spark, base_dir, "bank_dimension"))
+    return matched_lines(judged_lines(spark, base_dir))
 
 
 def queue_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue data messages the enrichment drops, with the reason."""
-    lines = _lines(spark, base_dir)
-    return reject_lines(lines, enrich_lines(lines, read_table(spark, base_dir, "bank_dimension")))
+    return rejected_lines(judged_lines(spark, base_dir)).select("message_id", "reason", "body")
 
 
 def queue_lines_recode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,12 +136,9 @@ def queue_redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def queue_match_rate_by_object(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per uploaded file, how many data messages the enrichment kept."""
-    lines = _lines(spark, base_dir)
-    kept = enrich_lines(lines, read_table(spark, base_dir, "bank_dimension")).select(
-        "message_id", F.lit(1).alias("_kept"))
-    per = lines.join(kept, "message_id", "left").groupBy("object_key").agg(
+    per = judged_lines(spark, base_dir).groupBy("object_key").agg(
         F.count(F.lit(1)).alias("data_messages"),
-        F.count("_kept").alias("matched"))
+        F.count_if(F.col("reason").isNull()).alias("matched"))
     return per.select("object_key", "data_messages", "matched",
                       (F.col("matched") / F.col("data_messages")).alias("match_rate"))
 

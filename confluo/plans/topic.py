@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 
 from confluo.functions.numbers import parse_double, parse_double_comma, parse_whole_number
 from confluo.functions.text import CONGLOMERATE_MARKER, strip_marker, trim_space
-from confluo.operators.matching import best_among_candidates, scored_pairs
-from confluo.plans.queue import dimension_by_name, match_table
+from confluo.operators.matching import scored_pairs
+from confluo.plans.queue import dimension_by_name, institution_field, match_table, queue_data_lines
 from confluo.schemas import COMPLAINT_FIELDS, COMPLAINT_HEADER, DIMENSION_COLUMNS
-from confluo.session import read_table
+from confluo.session import read_table, work_dir
 
 MESSAGE_KEY = ["partition_id", "msg_offset"]
 DECODED_COLUMNS = ["partition_id", "msg_offset", "published_at", "status", *COMPLAINT_FIELDS]
@@ -38,14 +38,15 @@ def _number(c: Column) -> Column:
     return trim_space(_text(c))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *passed_on: str) -> DataFrame:
     """Decode JSON messages into typed complaint columns; non-objects are 'malformed'.
 
     Every field is read as text first (numbers keep their printed form), then
     parsed: counts as numbers, the index with a decimal comma, SCR clients
     with a decimal comma when it has one, the tax id as an 8-digit root.
+    Columns named in ``passed_on`` are kept at the end.
     """
-    parsed = messages.select(*MESSAGE_KEY, "published_at", F.from_json(
+    parsed = messages.select(*MESSAGE_KEY, "published_at", *passed_on, F.from_json(
         "value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true",
                   "allowSingleQuotes": "false"}).alias("_j"),
         F.col("value").rlike(f"^{_ONE_OBJECT}\\z").alias("_whole"))
@@ -71,7 +72,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     }
     return parsed.select(*MESSAGE_KEY, "published_at",
                          F.when(ok, F.lit("ok")).otherwise(F.lit("malformed")).alias("status"),
-                         *[F.when(ok, v).alias(k) for k, v in fields.items()])
+                         *[F.when(ok, v).alias(k) for k, v in fields.items()], *passed_on)
 
 
 def match_name(decoded: DataFrame) -> Column:
@@ -79,61 +80,74 @@ def match_name(decoded: DataFrame) -> Column:
     return strip_marker(F.col("institution"), CONGLOMERATE_MARKER)
 
 
-def enrich_messages(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Decoded 'ok' messages matched to the dimension (score >= 90), with every dimension column.
+def judge_messages(messages: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every message decoded, with the dimension row its name matches (score >= 90) or the reason it has none.
 
     Distinct names are matched once; messages join the (name -> bank) table
     on the exact name, which AQE broadcasts when small or splits when one
-    name is hot.
+    name is hot. ``reason`` is null for matched messages, and the dimension's
+    columns are prefixed ``_d_``.
     """
-    ok = decoded.where(F.col("status") == "ok").withColumn("_name", match_name(decoded))
-    named = ok.where(F.col("_name").isNotNull() & (F.length("_name") > 0))
-    dim = dimension_by_name(dimension)
-    rows = named.join(match_table(named.select("_name"), "_name", dim), "_name")
+    decoded = decode_messages(messages, "value")
+    named = decoded.withColumn("_name", match_name(decoded))
+    reason = (F.when(F.col("status") == "malformed", F.lit("malformed"))
+              .when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("missing_name"))
+              .when(F.col("_d_bank_name").isNull(), F.lit("no_match")))
+    matches = match_table(named.select("_name"), "_name", dimension_by_name(dimension))
+    return named.join(matches, "_name", "left").withColumn("reason", reason)
+
+
+def with_dimension(judged: DataFrame) -> DataFrame:
+    """Message columns followed by the matched dimension row, whose value wins where names clash."""
     kept = [c for c in DECODED_COLUMNS if c not in DIMENSION_COLUMNS]
-    return rows.select(*kept, *[F.col(f"_d_{c}").alias(c) for c in DIMENSION_COLUMNS])
+    return judged.select(*kept, *[F.col(f"_d_{c}").alias(c) for c in DIMENSION_COLUMNS])
 
 
-def enrich_messages_asof(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
-    """As ``enrich_messages``, but each message sees only dimension rows created at or
-    before its publish time (one row per name among those: the smallest bank_id).
+def matched_messages(judged: DataFrame) -> DataFrame:
+    """The messages with a bank, with every dimension column."""
+    return with_dimension(judged.where(F.col("reason").isNull()))
+
 
-    Candidate names are found once per distinct message name (all names
-    scoring >= 90); each message keeps the best candidate visible at its
-    time, then takes that name's first visible row.
+def rejected_messages(judged: DataFrame) -> DataFrame:
+    """The messages without a bank, with the reason and the raw value."""
+    return judged.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason", "value")
+
+
+def best_bank_over_time(names: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per distinct name (column ``_name``) its ``_timeline``: the dimension row it matched best, from when on.
+
+    A row is better by score, then by smaller name, then by smaller
+    ``bank_id``. Each entry holds from its ``created_at`` until the next one,
+    so a timeline has only the rows that beat all earlier ones.
     """
-    ok = decoded.where(F.col("status") == "ok").withColumn("_name", match_name(decoded))
-    named = ok.where(F.col("_name").isNotNull() & (F.length("_name") > 0))
-    dim = dimension.where(F.col("bank_name").isNotNull() & (F.length("bank_name") > 0))
-    first_seen = dim.groupBy(F.col("bank_name").alias("b")).agg(F.min("created_at").alias("_visible_from"))
-    names = named.select(F.col("_name").alias("a")).distinct()
-    cands = scored_pairs(names, first_seen.select("b")).join(first_seen, "b")
-    per_msg = named.select(*MESSAGE_KEY, "published_at", "_name").join(cands, F.col("_name") == F.col("a")) \
-        .where(F.col("_visible_from") <= F.col("published_at"))
-    best = best_among_candidates(per_msg.select(*MESSAGE_KEY, "published_at", "b", "score"), MESSAGE_KEY)
-    dim_p = dim.select(*[F.col(c).alias(f"_d_{c}") for c in DIMENSION_COLUMNS])
-    rows = best.join(dim_p, (F.col("b") == F.col("_d_bank_name")) & (F.col("_d_created_at") <= F.col("published_at")))
-    first_row = F.min_by(F.struct(*[F.col(f"_d_{c}").alias(c) for c in DIMENSION_COLUMNS]), F.col("_d_bank_id"))
-    picked = rows.groupBy(*MESSAGE_KEY).agg(first_row.alias("_row")).select(
-        *MESSAGE_KEY, *[F.col("_row")[c].alias(c) for c in DIMENSION_COLUMNS])
-    kept = [c for c in DECODED_COLUMNS if c not in DIMENSION_COLUMNS]
-    return ok.select(*kept).join(picked, MESSAGE_KEY).select(*kept, *DIMENSION_COLUMNS)
+    dim = dimension.where((F.length("bank_name") > 0) & F.col("created_at").isNotNull())
+    pairs = scored_pairs(names.select(F.col("_name").alias("a")).where(F.length("a") > 0).distinct(),
+                         dim.select(F.col("bank_name").alias("b")).distinct())
+    rank = F.struct(-F.col("score"), F.col("b"), F.col("bank_id"))
+    so_far = Window.partitionBy("a").orderBy("created_at")
+    best = pairs.join(dim, F.col("b") == F.col("bank_name")).withColumn("_best", F.min(rank).over(so_far)) \
+        .where(F.col("_best") == rank)
+    entry = F.struct("created_at", *[c for c in DIMENSION_COLUMNS if c != "created_at"])
+    return best.groupBy(F.col("a").alias("_name")).agg(F.array_sort(F.collect_set(entry)).alias("_timeline"))
 
 
-def reject_messages(messages: DataFrame, decoded: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Messages the enrichment did not keep, with the reason and the raw value."""
-    name = match_name(decoded)
-    reasons = decoded.select(*MESSAGE_KEY, F.when(F.col("status") == "malformed", F.lit("malformed"))
-                             .when(name.isNull() | (F.length(name) == 0), F.lit("missing_name"))
-                             .otherwise(F.lit("no_match")).alias("reason"))
-    missing = reasons.join(enriched.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-    return missing.join(messages.select(*MESSAGE_KEY, "value"), MESSAGE_KEY).select(*MESSAGE_KEY, "reason", "value")
+def enrich_messages_asof(decoded: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Messages matched as by ``judge_messages``, each against the dimension rows created by its publish time."""
+    named = decoded.where(F.col("status") == "ok").withColumn("_name", match_name(decoded))
+    seen = F.filter("_timeline", lambda bank: bank["created_at"] <= F.col("published_at"))
+    found = named.join(best_bank_over_time(named, dimension), "_name") \
+        .withColumn("_bank", F.try_element_at(seen, F.lit(-1))).where(F.col("_bank").isNotNull())
+    return with_dimension(found.select("*", *[F.col("_bank")[c].alias(f"_d_{c}") for c in DIMENSION_COLUMNS]))
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_messages")
 
 
+def judged_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return judge_messages(_messages(spark, base_dir), read_table(spark, base_dir, "bank_dimension"))
+
+
 def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic messages decoded into typed complaint columns, malformed ones flagged."""
     return decode_messages(_messages(spark, base_dir))
@@ -141,7 +155,7 @@ def topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic messages fuzzy-matched to the bank dimension, with every dimension column."""
-    return enrich_messages(topic_decode(spark, base_dir), read_table(spark, base_dir, "bank_dimension"))
+    return matched_messages(judged_messages(spark, base_dir))
 
 
 def topic_enrich_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,10 +165,29 @@ def topic_enrich_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic messages that cannot be enriched, with the reason."""
-    msgs = _messages(spark, base_dir)
-    decoded = decode_messages(msgs)
-    enriched = enrich_messages(decoded, read_table(spark, base_dir, "bank_dimension"))
-    return reject_messages(msgs, decoded, enriched)
+    return rejected_messages(judged_messages(spark, base_dir))
+
+
+def topic_rejects_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages that matched no bank when published but match one of the whole dimension now.
+
+    They are stored in ``out_dir/recovered`` and returned; messages that still
+    match nothing are stored in ``out_dir/rejects`` with their reason. Running
+    it again on the same folder replaces both.
+    """
+    out = out_dir or work_dir(spark, "topic_replay")
+    dimension = read_table(spark, base_dir, "bank_dimension")
+    judged = judge_messages(_messages(spark, base_dir), dimension)
+    judged.write.mode("overwrite").parquet(f"{out}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{out}/judged")
+    first = best_bank_over_time(judged.where("reason is null"), dimension) \
+        .select("_name", F.col("_timeline")[0]["created_at"].alias("_since"))
+    late = judged.where("reason is null").join(first, "_name", "left") \
+        .where(F.col("_since").isNull() | F.col("published_at").isNull() | (F.col("_since") > F.col("published_at")))
+    recovered = with_dimension(late)
+    recovered.write.mode("overwrite").parquet(f"{out}/recovered")
+    rejected_messages(judged).write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.schema(recovered.schema).parquet(f"{out}/recovered")
 
 
 def topic_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,17 +220,11 @@ def topic_late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_counts_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reported quarter: messages, messages with a name, matched messages, matched upheld sum."""
-    decoded = topic_decode(spark, base_dir)
-    enriched = enrich_messages(decoded, read_table(spark, base_dir, "bank_dimension"))
-    ok = decoded.where(F.col("status") == "ok")
-    name = match_name(ok)
-    flagged = ok.select(*MESSAGE_KEY, "year", "quarter", "upheld",
-                        (name.isNotNull() & (F.length(name) > 0)).alias("_named")) \
-        .join(enriched.select(*MESSAGE_KEY, F.lit(True).alias("_matched")), MESSAGE_KEY, "left")
-    matched = F.coalesce(F.col("_matched"), F.lit(False))
-    return flagged.groupBy("year", "quarter").agg(
+    ok = judged_messages(spark, base_dir).where(F.col("status") == "ok")
+    matched = F.col("reason").isNull()
+    return ok.groupBy("year", "quarter").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("_named")).alias("with_name"),
+        F.count_if(matched | (F.col("reason") == "no_match")).alias("with_name"),
         F.count_if(matched).alias("matched"),
         F.coalesce(F.sum(F.when(matched, F.col("upheld"))), F.lit(0)).cast("bigint").alias("upheld_sum"))
 
@@ -219,9 +246,11 @@ def topic_top_banks(spark: SparkSession, base_dir: str, top: int = 10) -> DataFr
 
 def topic_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per matched bank, the raw spellings that matched it in the queue and the topic, with counts."""
-    from confluo.plans.queue import queue_enrich
-    q = queue_enrich(spark, base_dir).select("bank_name", F.col("institution").alias("variant"),
-                                             F.lit("queue").alias("source"))
-    t = topic_enrich(spark, base_dir).select("bank_name", F.col("institution").alias("variant"),
-                                             F.lit("topic").alias("source"))
-    return q.unionByName(t).groupBy("bank_name", "variant", "source").agg(F.count(F.lit(1)).alias("messages"))
+    queued = institution_field(queue_data_lines(spark, base_dir)).select(
+        F.col("institution").alias("variant"), F.lit("queue").alias("source"), F.col("institution").alias("_name"))
+    decoded = topic_decode(spark, base_dir).where(F.col("status") == "ok")
+    published = decoded.select(F.col("institution").alias("variant"), F.lit("topic").alias("source"),
+                               match_name(decoded).alias("_name"))
+    variants = queued.unionByName(published).groupBy("variant", "source", "_name").agg(F.count(F.lit(1)).alias("messages"))
+    matches = match_table(variants, "_name", dimension_by_name(read_table(spark, base_dir, "bank_dimension")))
+    return variants.join(matches, "_name").select(F.col("_d_bank_name").alias("bank_name"), "variant", "source", "messages")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -40,6 +41,31 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", header: bool = Tru
         .csv(path))
 
 
+# Stands for an unquoted empty field while reading; a Unicode non-character, so no text equals it.
+_UNQUOTED = "\uffff"
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """Write comma-separated UTF-8 text that ``read_exact_csv`` reads back value for value.
+
+    Every file has a header. Null is an empty field and empty text a quoted
+    one; timestamps keep their microseconds.
+    """
+    texts = [F.col(name).cast("string").alias(name) if kind.startswith("timestamp") else F.col(name) for name, kind in df.dtypes]
+    (df.select(*texts).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+       .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_exact_csv`` wrote below ``path``, line breaks in values included."""
+    texts = StructType([StructField(f.name, StringType()) for f in schema])
+    rows = (spark.read.schema(texts).option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+            .option("nullValue", _UNQUOTED).option("emptyValue", "").option("escape", '"').option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def fan_out(df: DataFrame, writers: list) -> None:
     """Send one intermediate result to several sinks, computing it once.
 

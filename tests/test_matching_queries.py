@@ -129,6 +129,33 @@ def test_topic_enrich_asof_brute_force(spark, tables):
 
 def test_topic_stream_equals_batch_enrich(spark, base):
     got = streams.topic_enrich_stream(spark, base)
-    exp = topic.enrich_messages(topic.topic_decode(spark, base), read_table(spark, base, "bank_dimension"))
+    exp = topic.topic_enrich(spark, base)
     assert got.count() == exp.count()
     assert got.join(exp, ["partition_id", "msg_offset", "bank_id"], "left_anti").count() == 0
+
+
+def test_replay_is_what_the_whole_dimension_adds(spark, tables, scratch):
+    base = os.path.join(tables, "sf0.001")
+    then = {tuple(r[:2]) for r in topic.topic_enrich_asof(spark, base).collect()}
+    expected = [r for r in topic.topic_enrich(spark, base).collect() if tuple(r[:2]) not in then]
+    got = topic.topic_rejects_replay(spark, base, scratch)
+    assert expected and sorted(got.collect(), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_clusters_within_a_tax_id(spark, tables):
+    base = os.path.join(tables, "sf0.001")
+    rows = matching.name_clusters_by_tax_id(spark, base).collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.tax_id, {})[r.name] = (r.cluster, r.size)
+    for found in by_id.values():
+        groups = {n: {n} for n in found}
+        for a in found:
+            for b in found:
+                if _best(a, [b]) and groups[a] is not groups[b]:
+                    groups[a] |= groups[b]
+                    for n in groups[b]:
+                        groups[n] = groups[a]
+        assert found == {n: (min(g), len(g)) for n, g in groups.items()}
+    assert len(rows) == sum(len(x) for x in by_id.values())
+    assert any(r.size > 1 for r in rows)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from confluo.plans import streams
 from confluo.plans.landing import LANDING_TYPED_COLUMNS, landing_complaints_typed
-from confluo.plans.queue import queue_enrich
-from confluo.plans.topic import reject_messages, decode_messages, enrich_messages, topic_enrich
+from confluo.plans.queue import matched_lines, queue_enrich, queue_publish_lines, queue_rejects, rejected_lines
+from confluo.plans.topic import decode_messages, topic_enrich, topic_rejects
 from confluo.session import read_table
+from confluo.sinks.files import read_exact_csv, write_exact_csv
 from confluo.streaming import runners
 from confluo.streaming.sources import folder_stream
 from oracle import normalized
@@ -78,11 +79,10 @@ def test_topic_stream_equals_batch_and_rereads_dimension(spark, tables, scratch)
     assert got.count() == expected.count()
     assert normalized(got.select(*expected.columns).collect()) == normalized(expected.collect())
     rejects = runners.read_batches(spark, f"{work}/rejects")
-    decoded = decode_messages(msgs)
-    exp_rej = reject_messages(msgs, decoded, enrich_messages(decoded, read_table(spark, base, "bank_dimension")))
+    exp_rej = topic_rejects(spark, base)
     assert normalized(rejects.select(*exp_rej.columns).collect()) == normalized(exp_rej.collect())
-    csv = spark.read.option("header", True).csv(f"{work}/enriched_csv")
-    assert csv.count() == expected.count()
+    csv = read_exact_csv(spark, f"{work}/enriched_csv", expected.schema)
+    assert normalized(csv.collect()) == normalized(expected.collect())
 
 
 def test_queue_drain_is_idempotent(spark, tables, scratch):
@@ -97,7 +97,10 @@ def test_queue_drain_is_idempotent(spark, tables, scratch):
         _arrive(chunk, queue_dir)
         q = runners.drain_queue(folder_stream(spark, queue_dir, msgs.schema), dim, work, f"{work}/ckpt")
         q.awaitTermination()
-    result = runners.write_queue_csv(spark, work, f"{work}/csv")
+    lines = runners.write_queue_csv(spark, work, f"{work}/csv")
+    rejects = rejected_lines(lines).select("message_id", "reason", "body")
+    assert normalized(rejects.collect()) == normalized(queue_rejects(spark, base).collect())
+    result = matched_lines(lines)
     expected = queue_enrich(spark, base)
     assert result.count() == expected.count()
     assert normalized(result.select(*expected.columns).collect()) == normalized(expected.collect())
@@ -126,3 +129,27 @@ def test_streaming_distinct_estimate_within_error(spark, tables):
     for k, (d, n) in exact.items():
         assert abs(est[k][0] - d) <= 0.05 * d + 1
         assert est[k][1] == n
+
+
+def test_csv_returns_every_value(spark, scratch):
+    rows = [(1, None), (2, ""), (3, ' a, "b" '), (4, "back\\slash\\"), (5, "two\nlines\r\nhere"), (6, "\r"), (7, '"'),
+            (8, "ação, # x"), (9, "#"), (10, "\\N")]
+    df = spark.createDataFrame(rows, "n int, t string").withColumn(
+        "at", F.lit("2021-02-03 04:05:06.000007").cast("timestamp"))
+    write_exact_csv(df, f"{scratch}/csv")
+    assert sorted(read_exact_csv(spark, f"{scratch}/csv", df.schema).collect()) == sorted(df.collect())
+
+
+def test_landed_lines_are_published_once_and_enriched(spark, tables, scratch):
+    base = os.path.join(tables, "sf0.001")
+    for _ in range(2):
+        sent = streams.queue_publish_stream(spark, base, f"{scratch}/publish")
+        assert normalized(sent.collect()) == normalized(queue_publish_lines(spark, base).collect())
+    for _ in range(2):
+        got = streams.landed_complaints_enriched(spark, base, f"{scratch}/enriched")
+        keys = [(r.path, r.line_no) for r in got.collect()]
+        assert keys and len(keys) == len(set(keys))
+    data = {(r.path, r.line_no): r.body.split(";") for r in sent.collect() if r.body.split(";")[0].strip(" ") != "Ano"}
+    lines = runners.drained_lines(spark, f"{scratch}/enriched").collect()
+    assert {(r.object_key, r.line_no) for r in lines} == set(data)
+    assert all(data[r.path, r.line_no][:14] == [x for x in r[2:16] if x is not None] for r in got.collect())
