@@ -10,20 +10,23 @@ Plan, all of it Spark joins and aggregates:
    depends on distinct spellings, not on rows.
 2. Exact equal names are settled with an equi-join; they score 100 and
    cannot be beaten.
-3. The remaining names find candidates with a lossless *prefix filter*
-   on q-grams (Xiao et al., "Ed-Join", PVLDB 2008): two names within the
-   allowed insert/delete distance share a gram among each one's rarest
-   grams, so candidate generation is an equi-join on those grams, which
-   Spark shuffles or broadcasts by size, with AQE splitting a hot gram.
-   Common grams (the start of "BANCO") are ranked last and rarely pair
-   names; pairs that share no rare gram are never formed.
-4. Candidates pass a length test and a bounded Levenshtein test (native),
-   and only the survivors get their exact LCS.
+3. The remaining names find candidates by *pivotal grams* (after Deng et al.,
+   "A pivotal prefix based filtering algorithm", SIGMOD 2014). T edits destroy
+   at most T of T + 1 grams that do not overlap, so a similar name holds one of
+   them, shifted by no more than the edits allow. Each left name takes the
+   T + 1 such grams that are rarest on the right, and an equi-join on them
+   finds the candidates; AQE broadcasts the right grams or splits a hot one.
+4. Most candidates fail a comparison of their letters, 64 bits a name. A pair
+   is kept only at its first common pivot, so each comes out once and nothing
+   has to be grouped. It then passes a bounded Levenshtein test (native), and
+   only the survivors get their exact LCS.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from confluo.functions.similarity import lcs, score_from_lcs
@@ -48,38 +51,101 @@ _PAD = "\uffff"
 
 
 def _gram_length(t: int) -> int:
-    """The longest grams (up to 3) of which a pair scoring >= t always shares one.
+    """The longest grams (up to 3) of which every name has enough that do not overlap.
 
-    Two names of n characters together are at most (100 - t) * n / 100 edits
-    apart and each edit touches q grams, while the longer name has n / 2
-    grams at least: q must stay below 50 / (100 - t).
+    A name of n characters and its longest partner are at most
+    2 * (100 - t) / t * n edits apart, and n / q grams lie side by side in it.
     """
-    return 3 if t >= 84 else 2 if t >= 76 else 1
+    return 3 if t >= 86 else 2 if t >= 80 else 1
 
 
-def _max_partner_length(length: Column, t: int) -> Column:
-    """Longest partner a name of this length can have and still score >= t."""
-    return F.floor(F.lit(200 - t) * length / t).cast("int")
+def _pivots_needed(length: Column, t: int) -> Column:
+    """One gram more than the edits between a name of this length and any partner can destroy.
 
+    Single characters are destroyed by deletions only, of which there are fewer.
+    """
+    if _gram_length(t) == 1:
+        return (length - F.ceil(F.lit(t) * length / (200 - t)) + 1).cast("int")
+    longest_partner = F.floor(F.lit(200 - t) * length / t)
+    return _max_distance(length, longest_partner, t) + 1
+
+
+def _padded(name: Column, q: int) -> Column:
+    return F.concat(F.lit(_PAD * (q - 1)), name, F.lit(_PAD * (q - 1)))
+
+
+def _grams(name: Column, q: int) -> Column:
+    """All q-grams of the padded name, in order."""
+    text = _padded(name, q)
+    return F.transform(F.sequence(F.lit(1), F.length(text) - (q - 1)), lambda i: F.substring(text, i, q))
+
+
+def letter_bits(name: Column) -> Column:
+    """64 bits of which one insert or delete changes at most one.
+
+    A name's first A, its second A and so on each flip one bit, so two names
+    are at least as many edits apart as their bits differ.
+    """
+    def bits_of(letters: Column) -> Column:
+        def flips(letter: Column, i: Column) -> Column:
+            place = F.pmod(F.xxhash64(letter, i - F.array_position(letters, letter)), F.lit(64)).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.aggregate(F.transform(letters, flips), F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseXOR(bit))
+    # As the one element of an array, the sorted letters are computed once and not for every letter.
+    return F.get(F.transform(F.array(F.array_sort(F.split(name, ""))), bits_of), 0)
 
-def _tokens(df: DataFrame, col: str, t: int) -> DataFrame:
-    """The name's distinct q-grams, with the prefix size the name needs.
 
-    Every insert or delete touches at most q gram occurrences of a name, so
-    a pair at insert/delete distance d shares all but at most q*d of either
-    name's distinct grams. Under any global gram order, two names within the
-    distance limit T therefore share a gram among each one's first q*T + 1
-    grams. T is taken at the name's longest compatible partner, an upper
-    bound for every pair it can be in.
+def rarest_apart(counts: np.ndarray, wanted: int, width: int) -> list[int]:
+    """``wanted`` positions at least ``width`` apart with the smallest sum of ``counts``, in order.
+
+    Takes time with the product of positions and ``wanted``.
+    """
+    least = [np.full(wanted + 1, np.inf) for _ in range(width)]
+    for row in least:
+        row[0] = 0.0
+    taken = np.zeros((len(counts), wanted + 1), bool)
+    for i, count in enumerate(counts):
+        without, taking = least[-1], least[0][:-1] + count
+        taken[i, 1:] = taking < without[1:]
+        least = [*least[1:], np.concatenate((without[:1], np.minimum(without[1:], taking)))]
+    found, i = [], len(counts) - 1
+    while wanted and i >= 0:
+        if taken[i, wanted]:
+            found.append(i)
+            wanted -= 1
+            i -= width
+        else:
+            i -= 1
+    return found[::-1]
+
+
+def _choose(q: int):
+    """A pandas UDF picking a name's pivots from its grams' counts."""
+    @F.pandas_udf("array<int>")
+    def choose(counts: pd.Series, wanted: pd.Series) -> pd.Series:
+        return pd.Series([rarest_apart(np.asarray(c, float), int(w), q) for c, w in zip(counts, wanted)])
+    # So that Catalyst evaluates it once and never copies it into a filter.
+    return choose.asNondeterministic()
+
+
+def _with_pivots(names: DataFrame, right_grams: DataFrame, t: int) -> DataFrame:
+    """(_n, _l, _bits, _g, _at, _before): a row for each pivot that some right name holds, with those before it.
+
+    The join that follows fans a small input out to many candidate rows, so
+    the input size AQE would coalesce by is the wrong guide: names are dealt
+    over an explicit number of tasks, which AQE leaves alone.
     """
-    name, q = F.col(col), _gram_length(t)
-    pad = F.lit(_PAD * (q - 1))
-    padded = F.concat(pad, name, pad)
-    n = F.length(padded) - (q - 1)
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(padded, i + 1, q)))
-    length = F.length(name)
-    prefix = F.lit(q) * _max_distance(length, _max_partner_length(length, t), t) + 1
-    return df.select(name.alias("_n"), length.alias("_l"), prefix.alias("_p"), F.explode(grams).alias("_g"))
+    q = _gram_length(t)
+    counts = right_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    grams = names.select("_n", F.posexplode(_grams(F.col("_n"), q)).alias("_at", "_g")).join(counts, "_g", "left")
+    gram = F.struct("_at", "_g", F.coalesce("_f", F.lit(0)).alias("_f"))
+    per_name = grams.repartition(_fan_out_partitions(names.sparkSession), "_n").groupBy("_n").agg(F.array_sort(F.collect_list(gram)).alias("_all")) \
+        .select("_n", "_all", F.length("_n").alias("_l"), letter_bits(F.col("_n")).alias("_bits"))
+    chosen = _choose(q)(F.col("_all")["_f"], _pivots_needed(F.col("_l"), t))
+    held = F.filter(F.transform("_chosen", lambda i: F.get("_all", i)), lambda g: g["_f"] > 0)
+    return per_name.withColumn("_chosen", chosen).select("_n", "_l", "_bits", held.alias("_pivots")) \
+        .select("_n", "_l", "_bits", "_pivots", F.posexplode("_pivots").alias("_i", "_p")) \
+        .select("_n", "_l", "_bits", "_p._g", "_p._at", F.slice("_pivots", F.lit(1), F.col("_i")).alias("_before"))
 
 
 def _fan_out_partitions(spark) -> int:
@@ -88,61 +154,43 @@ def _fan_out_partitions(spark) -> int:
     return max(width, 4 * spark.sparkContext.defaultParallelism)
 
 
-def _prefixes(tokens: DataFrame, freq: DataFrame) -> DataFrame:
-    """Each name's first ``_p`` grams in the global order (rarest first, then text)."""
-    ranked = tokens.join(freq, "_g")
-    w = Window.partitionBy("_n").orderBy("_f", "_g")
-    return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_p")) \
-        .select("_n", "_l", "_g")
-
-
 def candidate_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
                     threshold: int = DEFAULT_THRESHOLD, once: bool = False) -> DataFrame:
-    """Distinct (a, b, _hits) pairs that may score >= threshold; every such pair is included.
-
-    With ``once`` only pairs with a < b are formed, for names matched among themselves.
+    """(a, b) pairs that may score >= threshold, each once; every such pair is included.
 
     ``left`` and ``right`` hold distinct non-empty names in columns ``a``
-    and ``b``. Candidates share a token in their prefixes (prefix filter,
-    after Xiao et al., "Ed-Join", PVLDB 2008); token frequencies are counted
-    over both sides, so the prefixes hold each name's rarest grams and common
-    ones such as the start of "BANCO" rarely form pairs. Pairs then pass the
-    length test and a bounded Levenshtein test.
+    and ``b``. With ``once`` only pairs with a < b are formed, for names
+    matched among themselves.
     """
     t = int(threshold)
     if not MIN_THRESHOLD <= t <= 100:
         raise ValueError(f"threshold must be from {MIN_THRESHOLD} to 100")
-    lt = _tokens(left, a, t)
-    rt = _tokens(right, b, t)
-    freq = lt.select("_g").unionAll(rt.select("_g")).groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
-    # The prefix join fans a small input out to many candidate rows, so the
-    # input size AQE would coalesce by is the wrong guide: deal the left
-    # prefixes round-robin over an explicit number of tasks (not coalesced),
-    # which also spreads a long name's many grams over many tasks.
-    lp = _prefixes(lt, freq).repartition(_fan_out_partitions(left.sparkSession))
-    rp = _prefixes(rt, freq).select(F.col("_n").alias("_m"), F.col("_l").alias("_k"), "_g")
-    joined = lp.join(rp, "_g").where(_compatible(F.col("_l"), F.col("_k"), t))
+    q = _gram_length(t)
+    names = right.select(F.col(b).alias("_m"), F.length(b).alias("_k"), letter_bits(F.col(b)).alias("_their_bits"),
+                         _padded(F.col(b), q).alias("_text"))
+    grams = names.select("*", F.explode(F.array_distinct(_grams(F.col("_m"), q))).alias("_g"))
+    pivots = _with_pivots(left.select(F.col(a).alias("_n")), grams, t)
+    longer, limit = F.col("_k") - F.col("_l"), _max_distance(F.col("_l"), F.col("_k"), t)
+
+    def held(gram: Column, at: Column) -> Column:
+        """Whether the right name has the gram where ``limit`` edits in all can have moved it."""
+        first = F.greatest(at - F.floor((limit - longer) / 2), F.lit(0)).cast("int")
+        last = (at + F.floor((limit + longer) / 2)).cast("int")
+        return F.substring(F.col("_text"), first + 1, last - first + q).contains(gram)
+
+    joined = pivots.join(grams, "_g").where(_compatible(F.col("_l"), F.col("_k"), t)) \
+        .where(F.bit_count(F.col("_bits").bitwiseXOR(F.col("_their_bits"))) <= limit)
     if once:
         joined = joined.where(F.col("_n") < F.col("_m"))
-    # Pairs are grouped on an explicit hash partitioning of the same width,
-    # so the per-pair tests below also run on every core.
-    width = _fan_out_partitions(left.sparkSession)
-    pairs = joined.repartition(width, "_n", "_m").groupBy(F.col("_n").alias(a), F.col("_m").alias(b)).agg(
-        F.count(F.lit(1)).alias("_hits"))
-    # The bounded Levenshtein reads the aggregate's count, so it runs once per
-    # distinct pair (after de-duplication), never once per shared token.
-    limit = _max_distance(F.length(F.col(a)), F.length(F.col(b)), t)
-    lev = F.when(F.col("_hits") > 0, F.call_function("levenshtein", F.col(a), F.col(b), limit))
-    return pairs.where(lev >= 0)
+    first_common = held(F.col("_g"), F.col("_at")) & ~F.exists("_before", lambda p: held(p["_g"], p["_at"]))
+    return joined.where(first_common).where(F.call_function("levenshtein", F.col("_n"), F.col("_m"), limit) >= 0) \
+        .select(F.col("_n").alias(a), F.col("_m").alias(b))
 
 
 def scored_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
                  threshold: int = DEFAULT_THRESHOLD, once: bool = False) -> DataFrame:
     """All (a, b, score) with score >= threshold, exact and lossless; with ``once`` only those with a < b."""
-    pairs = candidate_pairs(left, right, a, b, threshold, once)
-    # The LCS reads the aggregate's count, so Catalyst cannot push the score
-    # filter (and the Python UDF in it) below the de-duplication of pairs.
-    with_lcs = pairs.select(a, b, F.when(F.col("_hits") > 0, lcs(a, b)).alias("_lcs"))
+    with_lcs = candidate_pairs(left, right, a, b, threshold, once).select(a, b, lcs(a, b).alias("_lcs"))
     n = F.length(F.col(a)) + F.length(F.col(b))
     return with_lcs.where(F.lit(200) * F.col("_lcs") >= F.lit(int(threshold)) * n).select(
         a, b, score_from_lcs(F.col("_lcs"), a, b).alias("score"))

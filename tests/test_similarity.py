@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from confluo.functions.similarity import lcs_length, similarity, similarity_py
-from confluo.operators.matching import best_match, scored_pairs
+from confluo.operators.matching import best_match, rarest_apart, scored_pairs
 
 
 def lcs_table(a: str, b: str) -> int:
@@ -92,7 +94,7 @@ def test_best_match_equals_brute_force(spark):
         assert got[k][1] == pytest.approx(exp[k][1])
 
 
-@pytest.mark.parametrize("threshold", [70, 85, 90, 95, 100])
+@pytest.mark.parametrize("threshold", [51, 60, 70, 80, 85, 86, 90, 95, 100])
 def test_scored_pairs_lose_nothing(spark, threshold):
     rng = random.Random(threshold)
     base = ["".join(rng.choice("ABCD É") for _ in range(rng.randint(1, 20))) for _ in range(60)]
@@ -118,3 +120,14 @@ def test_empty_dimension_or_name_gives_nothing(spark):
     assert best_match(left, empty).count() == 0
     right = spark.createDataFrame([("",), ("BANCO",)], "b string")
     assert [(r.a, r.b) for r in best_match(left, right).collect()] == [("BANCO", "BANCO")]
+
+
+def test_pivots_have_the_smallest_sum():
+    counts = [5, 1, 4, 0, 9, 2, 2]
+    for width in (1, 2, 3):
+        for wanted in range((len(counts) + width - 1) // width + 1):
+            found = rarest_apart(np.array(counts, float), wanted, width)
+            choices = [c for c in combinations(range(len(counts)), wanted)
+                       if all(y - x >= width for x, y in zip(c, c[1:]))]
+            assert tuple(found) in choices
+            assert sum(counts[i] for i in found) == min(sum(counts[i] for i in c) for c in choices)
