@@ -212,8 +212,10 @@ def read_captures(places: DataFrame, folder: str) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64())])
     kinds = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return places.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset") \
-        .mapInArrow(run, kinds)
+    # As in ``look_up``, the few bytes of the places say nothing about the work of reading the captures.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset") \
+        .sortWithinPartitions("file", "offset").mapInArrow(run, kinds)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
