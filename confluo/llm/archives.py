@@ -214,7 +214,7 @@ def read_captures(places: DataFrame, folder: str) -> DataFrame:
     kinds = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     # As in ``look_up``, the few bytes of the places say nothing about the work of reading the captures.
     tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return places.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset") \
+    return places.select("file", "offset", "length").repartition(tasks, "file") \
         .sortWithinPartitions("file", "offset").mapInArrow(run, kinds)
 
 
