@@ -124,8 +124,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = MIN_REVISIT
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Write the captures' places as sorted compressed blocks; returns the directory (key, file, offset, length)."""
+    """Write the captures' places as sorted compressed blocks; returns the directory.
+
+    Its rows are (key, capture_file, capture_offset, file, offset, length): a
+    block's first capture, then the block's own place. A frequent key begins
+    many blocks in several files; only its captures tell their order.
+    """
     lines = max(BLOCK_LINES, math.ceil(captures.count() / (MAX_BLOCKS // 2)))
+    columns = ["key", "capture_file", "capture_offset", "file", "offset", "length"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
@@ -142,7 +148,8 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
                 w.write_batch(text)
             data = zlib.compress(sink.getvalue(), 6)
             out.write(data)
-            blocks.append((waiting[0]["key"], name, at, len(data)))
+            first = waiting[0]
+            blocks.append((first["key"], first["file"], first["offset"], name, at, len(data)))
             at += len(data)
             del waiting[:lines]
         for b in batches:
@@ -153,9 +160,10 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
             flush()
         if out is not None:
             out.close()
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*blocks)], ["key", "file", "offset", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*blocks)], columns)
     ordered = captures.repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")
-    return stored(ordered.mapInArrow(run, "key string, file string, offset long, length long"), "directory")
+    kinds = "key string, capture_file string, capture_offset long, file string, offset long, length long"
+    return stored(ordered.mapInArrow(run, kinds), "directory")
 
 
 def look_up(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
@@ -174,7 +182,7 @@ def look_up(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
         def block(k: int) -> dict[str, list[dict]]:
             nonlocal opened
             if opened[0] != k:
-                _, file, offset, length = blocks[k]
+                *_, file, offset, length = blocks[k]
                 with system.open_input_file(f"{root}/{file}") as f:
                     f.seek(offset)
                     found: dict[str, list[dict]] = {}
