@@ -14,7 +14,7 @@ import hashlib
 import math
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -169,38 +169,40 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
 def look_up(keys: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
     """(file, offset, length) of every capture of each distinct ``key``.
 
-    The directory is bounded by ``MAX_BLOCKS`` and goes to all tasks. Keys
-    come sorted, so neighbours find their block already open.
+    The directory is bounded by ``MAX_BLOCKS`` and goes to all tasks. Each key
+    is paired with the blocks that can hold it, and the pairs are dealt out by
+    block: a block is read once, and a frequent key's blocks by many tasks.
     """
     blocks = sorted(tuple(r) for r in directory.collect())
     shared = keys.sparkSession.sparkContext.broadcast(blocks)
 
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts = [b[0] for b in shared.value]
+        for b in batches:
+            found = [(key, k) for key in b.column(0).to_pylist()
+                     for k in range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["key", "block"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, firsts, (system, root) = shared.value, [b[0] for b in shared.value], _open(folder)
-        opened: tuple[int, dict] = (-1, {})
-
-        def block(k: int) -> dict[str, list[dict]]:
-            nonlocal opened
-            if opened[0] != k:
-                *_, file, offset, length = blocks[k]
-                with system.open_input_file(f"{root}/{file}") as f:
-                    f.seek(offset)
-                    found: dict[str, list[dict]] = {}
-                    for r in pa.ipc.open_stream(zlib.decompress(f.read(length))).read_all().to_pylist():
-                        found.setdefault(r.pop("key"), []).append(r)
-                    opened = k, found
-            return opened[1]
+        system, root = _open(folder)
+        opened, found = -1, {}
         for b in batches:
-            for key in b.column(0).to_pylist():
-                k = max(0, bisect_left(firsts, key) - 1)
-                while k < len(blocks) and firsts[k] <= key:
-                    if places := block(k).get(key):
-                        yield pa.RecordBatch.from_pylist(places)
-                    k += 1
-    # A fixed number of tasks: each key costs a read, so the few bytes of the keys say nothing about the work.
+            for key, k in zip(*(c.to_pylist() for c in b.columns)):
+                if opened != k:
+                    *_, file, offset, length = shared.value[k]
+                    with system.open_input_file(f"{root}/{file}") as f:
+                        f.seek(offset)
+                        opened, found = k, {}
+                        for r in pa.ipc.open_stream(zlib.decompress(f.read(length))).read_all().to_pylist():
+                            found.setdefault(r.pop("key"), []).append(r)
+                if places := found.get(key):
+                    yield pa.RecordBatch.from_pylist(places)
+    # A fixed number of tasks: each block costs a read, so the few bytes of the pairs say nothing about the work.
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
-    return ordered.mapInArrow(run, "file string, offset long, length long")
+    pairs = keys.select("key").distinct().mapInArrow(pair, "key string, block long")
+    return pairs.repartition(tasks, "block").sortWithinPartitions("block") \
+        .mapInArrow(run, "file string, offset long, length long")
 
 
 def read_captures(places: DataFrame, folder: str) -> DataFrame:
