@@ -32,80 +32,117 @@ FILTER_BITS = 1 << 24
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs hour hours day days week weeks "
                   "month months year years meter meters metre metres mile miles gram grams liter liters litre litres "
                   "percent dollars dollar euros euro cents usd eur kmh mph".split())
+#: Ordinary words that often begin a sentence. With the benchmark's own lower-case words they tell what is no name.
+ORDINARY = frozenset("a an the this that these those what which who whose whom when where why how if is are was were do "
+                     "does did can could will would should has have had in on at of for from to by with and or but so "
+                     "then there each every all some no not one it its he she they we you i his her their my your our "
+                     "find let suppose given after before during der die das ein eine wer was wie wo wann warum welche "
+                     "ist sind el la los las un una qué quién cuál cuándo cuánto cómo dónde es son le les une qui que "
+                     "quel quelle quand comment pourquoi où est sont".split())
 _NUMBER = re.compile(r"[^\w]*[-+]?\d[\d.,:/]*(%|[a-z]{0,3})[^\w]*", re.IGNORECASE)
-NUMBER, CAPITAL, UNIT, ENDS = 1, 2, 4, 8
-_FLAGS = 15
-SLOTS = {NUMBER: 16, UNIT: 32, CAPITAL: 48}
+NUMBER, CAPITAL, UNIT, ENDS, COMMON = 1, 2, 4, 8, 16
+_FLAGS = 31
+SLOTS = {NUMBER: 32, UNIT: 64, CAPITAL: 96}
 
 
-def _code(word: str) -> int:
-    """A word's hash without its case and punctuation, with flags in the low bits."""
-    bare = re.sub(r"^\W+|\W+$", "", word)
-    flags = (ENDS if re.search(r"[.!?:]\W*$", word) else 0) | (CAPITAL if bare[:1].isupper() else 0) \
-        | (UNIT if bare.lower() in UNITS else 0) | (NUMBER if _NUMBER.fullmatch(word) else 0)
-    return xxhash.xxh64_intdigest(bare.lower().encode("utf-8", "surrogatepass")) & ~_FLAGS | flags
+def _bare(word: str) -> str:
+    return re.sub(r"^\W+|\W+$", "", word)
 
 
-def template(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+def _hash(bare: str) -> int:
+    return xxhash.xxh64_intdigest(bare.lower().encode("utf-8", "surrogatepass"))
+
+
+def _code(word: str, ordinary: bytes) -> int:
+    """A word's hash without its case and punctuation, with flags in the low bits; ``ordinary`` is a filter of words."""
+    bare = _bare(word)
+    made, capital = _hash(bare), bare[:1].isupper()
+    bit = made & (FILTER_BITS - 1)
+    common = capital and (bare.lower() in ORDINARY or ordinary[bit >> 3] >> (bit & 7) & 1)
+    flags = (ENDS if re.search(r"[.!?:]\W*$", word) else 0) | (CAPITAL if capital else 0) \
+        | (UNIT if bare.lower() in UNITS else 0) | (NUMBER if _NUMBER.fullmatch(word) else 0) \
+        | (COMMON if common else 0)
+    return made & ~_FLAGS | flags
+
+
+def templates(words: list[str], codes: WordCodes) -> list[tuple[np.ndarray, np.ndarray]]:
     """The code of each word, a slot's type for a placeholder; and which words are placeholders.
 
-    A capital counts as a name unless it begins a sentence.
+    A capital counts as a name unless an ordinary word begins a sentence with
+    it. Where such a word may still be a name, because it has a capital inside
+    a sentence too, a second template has it as one.
     """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    flags = code & np.uint64(_FLAGS)
-    starts = np.concatenate(([True], (flags[:-1] & np.uint64(ENDS)) > 0))
-    number = (flags & np.uint64(NUMBER)) > 0
+    plain = code & ~np.uint64(_FLAGS)
+    number, capital, unit, ends, common = ((code & np.uint64(f)) > 0 for f in (NUMBER, CAPITAL, UNIT, ENDS, COMMON))
+    starts = np.concatenate(([True], ends[:-1]))
     after_number = np.concatenate(([False], number[:-1]))
-    kind = np.where(number, SLOTS[NUMBER], np.where(
-        (flags & np.uint64(UNIT) > 0) & after_number, SLOTS[UNIT],
-        np.where((flags & np.uint64(CAPITAL) > 0) & ~starts, SLOTS[CAPITAL], 0))).astype(np.uint64)
+    kind = np.where(number, SLOTS[NUMBER], np.where(unit & after_number, SLOTS[UNIT], np.where(
+        capital & ~(starts & common), SLOTS[CAPITAL], 0))).astype(np.uint64)
     slot = kind > 0
-    return np.where(slot, kind, code & ~np.uint64(_FLAGS)), slot
-
-
-def windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window of five template words, and whether it has enough ordinary words."""
-    n = len(words) - WINDOW_WORDS + 1
-    if n < 1:
-        return np.empty(0, np.uint64), np.empty(0, bool)
-    code, slot = template(words, codes)
-    made = np.zeros(n, np.uint64)
-    literals = np.zeros(n, np.int8)
-    for k in range(WINDOW_WORDS):
+    made = [(np.where(slot, kind, plain), slot)]
+    unsure = capital & starts & ~slot
+    unsure &= np.isin(plain, plain[capital & ~starts])
+    if unsure.any():
+        made.append((np.where(unsure, np.uint64(SLOTS[CAPITAL]), made[0][0]), slot | unsure))
+    return made
+
+
+def _rolled(code: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """Hash of each window of ``length`` codes."""
+    n = len(code) - length + 1
+    made = np.full(max(0, n), seed, np.uint64)
+    for k in range(length if n > 0 else 0):
         made = (made ^ code[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
         made ^= made >> np.uint64(29)
-        literals += ~slot[k:k + n]
-    return made, literals >= MIN_LITERALS
+    return made
+
 
+def windows(words: list[str], codes: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each template: the hash of each window, whether it has enough ordinary words, and the placeholders."""
+    before = None
+    for code, slot in templates(words, codes):
+        made = _rolled(code, WINDOW_WORDS)
+        literals = np.concatenate(([0], np.cumsum(~slot)))
+        useful = literals[WINDOW_WORDS:] - literals[:-WINDOW_WORDS] >= MIN_LITERALS
+        if before is not None:
+            useful &= made != before
+        before = made
+        yield made, useful, slot
 
-def _window_rows(df: DataFrame, filter_bits: bytes | None = None) -> DataFrame:
+
+def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = None) -> DataFrame:
     """(id, text_hash, at, window, slots) of the windows that pass the filter; slots holds the placeholders' words."""
-    shared = df.sparkSession.sparkContext.broadcast(filter_bits)
+    shared = df.sparkSession.sparkContext.broadcast((ordinary, filter_bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(_code)
-        wanted = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
+        common, bits = shared.value
+        codes = WordCodes(lambda word: _code(word, common))
+        wanted = None if bits is None else np.frombuffer(bits, np.uint8)
         for b in batches:
             for doc, text_hash, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
                 words = (text.as_py() or "").split()
-                made, useful = windows(words, codes)
-                if wanted is not None:
-                    bit = made & np.uint64(FILTER_BITS - 1)
-                    useful &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
-                at = np.flatnonzero(useful)
-                if len(at):
-                    slot = template(words, codes)[1]
-                    slots = [[words[i] if slot[i] else "" for i in range(k, k + WINDOW_WORDS)]
-                             if slot[k:k + WINDOW_WORDS].any() else [] for k in at.tolist()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc] * len(at), pa.int64()), pa.array([text_hash] * len(at), pa.int64()),
-                         pa.array(at), pa.array(made[at].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                        ["id", "text_hash", "at", "window", "slots"])
+                if len(words) < WINDOW_WORDS:
+                    continue
+                rows = []
+                for made, useful, slot in windows(words, codes):
+                    if wanted is not None:
+                        bit = made & np.uint64(FILTER_BITS - 1)
+                        useful &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
+                    at = np.flatnonzero(useful)
+                    for k, window in zip(at.tolist(), made[at].view(np.int64).tolist()):
+                        slots = [words[i] if slot[i] else "" for i in range(k, k + WINDOW_WORDS)] \
+                            if slot[k:k + WINDOW_WORDS].any() else []
+                        rows.append((doc, text_hash, k, window, slots))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+    names = ["id", "text_hash", "at", "window", "slots"]
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.string())]
     return df.mapInArrow(run, "id long, text_hash long, at long, window long, slots array<string>")
 
 
 def _filter_of(items: DataFrame) -> bytes:
-    """The filter with the bit of each benchmark window set; built by tasks, ``FILTER_BITS`` in all."""
+    """The filter with the bit of each ``window`` set; built by tasks, ``FILTER_BITS`` in all."""
     bit = F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
     parts = items.groupBy(F.floor(bit / 32768).alias("part")) \
         .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
@@ -115,6 +152,16 @@ def _filter_of(items: DataFrame) -> bytes:
     return bytes(made)
 
 
+def _ordinary_words(texts: DataFrame) -> bytes:
+    """A filter of the words that stand in lower case in ``texts``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            words = {_bare(w) for text in b.column(0).to_pylist() for w in (text or "").split()}
+            made = np.array([_hash(w) for w in words if w[:1].islower()], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64))], ["window"])
+    return _filter_of(texts.select("text").mapInArrow(run, "window long"))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(doc_id, text_hash, item_id, share, changed) of every document and benchmark item it holds.
 
@@ -123,14 +170,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     placeholder has another word there. Null texts, and items too short for a
     window with enough ordinary words, match nothing.
     """
-    items = stored(_window_rows(benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text")),
-                   "benchmark-windows").select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"),
-                                               F.col("at").alias("item_at"), "window",
-                                               F.col("slots").alias("item_slots"))
+    ordinary = _ordinary_words(benchmark)
+    texts = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text")
+    items = stored(_window_rows(texts, ordinary), "benchmark-windows") \
+        .select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), F.col("at").alias("item_at"),
+                "window", F.col("slots").alias("item_slots"))
     sizes = items.groupBy(F.col("item_id").alias("_item"), F.col("item_hash").alias("_item_hash")) \
         .agg(F.countDistinct("item_at").alias("size"))
     hits = _window_rows(docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))), "text"),
-                        _filter_of(items))
+                        ordinary, _filter_of(items))
     found = hits.join(items, "window")
     keys = ["id", "text_hash", "item_id", "item_hash"]
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
