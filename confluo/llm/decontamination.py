@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, units and names become typed
 placeholders. Windows of template words that occur in a benchmark are found by
 a hash join. A changed number must then be changed in the same way throughout
-the passage (its slots are consistent); otherwise the match is chance.
+the passage (its slots are consistent); otherwise the match is chance, unless
+most windows of the plain words occur too.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.llm.common import fresh, stored
@@ -65,27 +66,42 @@ def _code(word: str, ordinary: bytes) -> int:
     return made & ~_FLAGS | flags
 
 
-def templates(words: list[str], codes: WordCodes) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The code of each word, a slot's type for a placeholder; and which words are placeholders.
+def split_lines(text: str) -> tuple[list[str], list[int]]:
+    """The words of a text, and which of them begin a line after the first."""
+    first, *rest = text.split("\n")
+    words, starts = first.split(), []
+    for line in rest:
+        if found := line.split():
+            starts.append(len(words))
+            words += found
+    return words, starts
+
+
+def templates(words: list[str], lines: list[int], codes: WordCodes) -> tuple[np.ndarray, list]:
+    """The plain code of each word; then templates: each word's code or slot type, and which words are placeholders.
 
     A capital counts as a name unless an ordinary word begins a sentence with
     it. Where such a word may still be a name, because it has a capital inside
-    a sentence too, a second template has it as one.
+    a sentence too or only a line begins there, a second template has it as one.
     """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     plain = code & ~np.uint64(_FLAGS)
     number, capital, unit, ends, common = ((code & np.uint64(f)) > 0 for f in (NUMBER, CAPITAL, UNIT, ENDS, COMMON))
     starts = np.concatenate(([True], ends[:-1]))
+    wrapped = np.zeros(len(words), bool)
+    wrapped[lines] = True
+    wrapped &= ~starts
+    starts |= wrapped
     after_number = np.concatenate(([False], number[:-1]))
     kind = np.where(number, SLOTS[NUMBER], np.where(unit & after_number, SLOTS[UNIT], np.where(
         capital & ~(starts & common), SLOTS[CAPITAL], 0))).astype(np.uint64)
     slot = kind > 0
     made = [(np.where(slot, kind, plain), slot)]
     unsure = capital & starts & ~slot
-    unsure &= np.isin(plain, plain[capital & ~starts])
+    unsure &= wrapped | np.isin(plain, plain[capital & ~starts])
     if unsure.any():
         made.append((np.where(unsure, np.uint64(SLOTS[CAPITAL]), made[0][0]), slot | unsure))
-    return made
+    return plain, made
 
 
 def _rolled(code: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -98,21 +114,36 @@ def _rolled(code: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     return made
 
 
-def windows(words: list[str], codes: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each template: the hash of each window, whether it has enough ordinary words, and the placeholders."""
+def windows(words: list[str], lines: list[int], codes: WordCodes,
+            lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows of each template (length 0), then of the plain words in each of ``lengths``.
+
+    Each with its hashes, whether they are of use (templates need enough
+    ordinary words), and the placeholders.
+    """
     before = None
-    for code, slot in templates(words, codes):
+    plain, made_of = templates(words, lines, codes)
+    for code, slot in made_of:
         made = _rolled(code, WINDOW_WORDS)
         literals = np.concatenate(([0], np.cumsum(~slot)))
         useful = literals[WINDOW_WORDS:] - literals[:-WINDOW_WORDS] >= MIN_LITERALS
         if before is not None:
             useful &= made != before
         before = made
-        yield made, useful, slot
+        yield 0, made, useful, slot
+    for length in lengths:
+        made = _rolled(plain, length, length)
+        yield length, made, np.ones(len(made), bool), np.zeros(len(words), bool)
+
 
+def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = None,
+                 lengths: list[int] | None = None) -> DataFrame:
+    """(id, text_hash, at, length, window, slots) of the windows that pass the filter.
 
-def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = None) -> DataFrame:
-    """(id, text_hash, at, window, slots) of the windows that pass the filter; slots holds the placeholders' words."""
+    ``slots`` holds the placeholders' words. Windows of plain words have their
+    ``length``, by default five words or the whole of a shorter text; behind a
+    filter, equal ones of a text are listed once.
+    """
     shared = df.sparkSession.sparkContext.broadcast((ordinary, filter_bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,24 +152,27 @@ def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = Non
         wanted = None if bits is None else np.frombuffer(bits, np.uint8)
         for b in batches:
             for doc, text_hash, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
-                words = (text.as_py() or "").split()
-                if len(words) < WINDOW_WORDS:
+                words, lines = split_lines(text.as_py() or "")
+                if not words:
                     continue
                 rows = []
-                for made, useful, slot in windows(words, codes):
+                for length, made, useful, slot in windows(words, lines, codes,
+                                                          lengths or [min(WINDOW_WORDS, len(words))]):
                     if wanted is not None:
                         bit = made & np.uint64(FILTER_BITS - 1)
                         useful &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
                     at = np.flatnonzero(useful)
+                    if length and wanted is not None:
+                        at = at[np.unique(made[at], return_index=True)[1]]
                     for k, window in zip(at.tolist(), made[at].view(np.int64).tolist()):
                         slots = [words[i] if slot[i] else "" for i in range(k, k + WINDOW_WORDS)] \
                             if slot[k:k + WINDOW_WORDS].any() else []
-                        rows.append((doc, text_hash, k, window, slots))
+                        rows.append((doc, text_hash, k, length, window, slots))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-    names = ["id", "text_hash", "at", "window", "slots"]
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.string())]
-    return df.mapInArrow(run, "id long, text_hash long, at long, window long, slots array<string>")
+    names = ["id", "text_hash", "at", "length", "window", "slots"]
+    kinds = [pa.int64()] * 5 + [pa.list_(pa.string())]
+    return df.mapInArrow(run, "id long, text_hash long, at long, length long, window long, slots array<string>")
 
 
 def _filter_of(items: DataFrame) -> bytes:
@@ -166,33 +200,45 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     """(doc_id, text_hash, item_id, share, changed) of every document and benchmark item it holds.
 
     ``share`` of the item's windows, at least ``min_share``, occur in the
-    document in passages with consistent slots; ``changed`` says whether some
-    placeholder has another word there. Null texts, and items too short for a
-    window with enough ordinary words, match nothing.
+    document word for word, or as templates in passages with consistent slots;
+    ``changed`` says whether some placeholder has another word there. An item
+    of under five words must occur whole. Texts without a letter or digit
+    match nothing.
     """
     ordinary = _ordinary_words(benchmark)
-    texts = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text"), "text")
+    texts = benchmark.where(F.col("text").rlike("[\\p{L}\\p{N}]")) \
+        .select(F.col("item_id").cast("long"), F.xxhash64("text"), "text")
     items = stored(_window_rows(texts, ordinary), "benchmark-windows") \
         .select(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), F.col("at").alias("item_at"),
-                "window", F.col("slots").alias("item_slots"))
+                F.col("length").alias("item_length"), "window", F.col("slots").alias("item_slots"))
     sizes = items.groupBy(F.col("item_id").alias("_item"), F.col("item_hash").alias("_item_hash")) \
-        .agg(F.countDistinct("item_at").alias("size"))
+        .agg(*(F.nullif(F.countDistinct(F.when(kind, F.col("item_at"))), F.lit(0)).alias(name) for name, kind in (
+            ("size", F.col("item_length") == 0), ("plain_size", F.col("item_length") > 0))))
+    lengths = [r[0] for r in items.where("item_length > 0").select("item_length").distinct().collect()]
     hits = _window_rows(docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))), "text"),
-                        ordinary, _filter_of(items))
+                        ordinary, _filter_of(items), lengths)
     found = hits.join(items, "window")
     keys = ["id", "text_hash", "item_id", "item_hash"]
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    passages = found.groupBy(*keys, (F.col("at") - F.col("item_at")).alias("shift")) \
+    plain = F.col("shift").isNull()
+    passages = found.groupBy(*keys, F.when(F.col("length") == 0, F.col("at") - F.col("item_at")).alias("shift")) \
         .agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
     filled = F.filter("pairs", lambda p: p["item_slots"] != "")
     consistent = F.size(F.array_distinct(F.transform(filled, lambda p: p["item_slots"]))) == F.size(filled)
     changed = F.exists(filled, lambda p: p["item_slots"] != p["slots"])
-    whole = passages.where(consistent).groupBy(*keys).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"), F.max(changed).alias("changed"))
+
+    def matched(which: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(F.when(which, F.col("places"))))))
+    whole = passages.groupBy(*keys).agg(
+        matched(~plain & consistent).alias("matched"), matched(plain).alias("plain_matched"),
+        F.max(consistent & changed).alias("changed"), F.max(changed).alias("edited"))
+    share = F.coalesce(F.col("matched") / F.col("size"), F.lit(0.0))
     return whole.join(sizes, F.col("item_hash").eqNullSafe(F.col("_item_hash"))
                       & F.col("item_id").eqNullSafe(F.col("_item"))) \
-        .select(F.col("id").alias("doc_id"), "text_hash", "item_id", (F.col("matched") / F.col("size")).alias("share"),
-                "changed").where(F.col("share") >= min_share)
+        .select(F.col("id").alias("doc_id"), "text_hash", "item_id",
+                F.greatest(share, F.col("plain_matched") / F.col("plain_size")).alias("share"),
+                F.when(share >= min_share, F.col("changed")).otherwise(F.col("edited")).alias("changed")) \
+        .where(F.col("share") >= min_share)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
