@@ -165,7 +165,7 @@ def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = Non
                     if length and wanted is not None:
                         at = at[np.unique(made[at], return_index=True)[1]]
                     for k, window in zip(at.tolist(), made[at].view(np.int64).tolist()):
-                        slots = [words[i] if slot[i] else "" for i in range(k, k + WINDOW_WORDS)] \
+                        slots = [_bare(words[i]).lower() if slot[i] else "" for i in range(k, k + WINDOW_WORDS)] \
                             if slot[k:k + WINDOW_WORDS].any() else []
                         rows.append((doc, text_hash, k, length, window, slots))
                 if rows:
