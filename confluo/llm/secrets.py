@@ -3,8 +3,8 @@
 A strong pattern (an assignment to a secret's name, an access id, a long hex
 string) is reported wherever it stands. A login name, a short password, a bare
 40-character key or an endpoint is common in harmless text; such a part is
-reported only if its complement lies near it in the same scope, a scope being
-a stretch of text without a blank line.
+reported only if its complement stands in the same scope, a scope being a
+stretch of text without a blank line.
 
 All of it is SQL expressions inside the scan. The parts of a document never
 leave its row, so nothing is shuffled and no frequent key can pile up in a task.
@@ -25,11 +25,10 @@ MIN_SECRET = 8
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 
-LOGIN = f"(?i)\\b(?:user(?:name)?|login|account|client_?id)[\"']?\\x20*[:=]\\x20*[\"']?({VALUE})"
-BARE_KEY = "(?<![A-Za-z0-9+/=_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])"
+LOGIN = f"(?i)(?<![\\p{{L}}\\p{{N}}])(?:user(?:name)?|login|account|client_?id)[\"']?\\x20*[:=]\\x20*[\"']?({VALUE})"
+BARE_KEY = "(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_.-])"
 ENDPOINT = "\\b[a-z][a-z0-9+.-]{1,20}://[A-Za-z0-9._~:/?#@!$&()*+,;=%-]+"
 SCOPE_BREAK = "\\n[\\x20\\t\\r]*\\n"
-REACH = 200
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "login", "short", "bare", "endpoint")
@@ -60,12 +59,12 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
         .otherwise(F.array().cast(_SPAN))
 
 
-def _near(one: Column, others: Column, breaks: Column) -> Column:
-    """Whether one of ``others`` lies within reach of ``one`` with no scope break between them."""
-    def linked(other: Column) -> Column:
-        low, high = F.least(one["end"], other["end"]), F.greatest(one["start"], other["start"])
-        return (high - low <= REACH) & ~F.exists(breaks, lambda b: (b["start"] >= low) & (b["end"] <= high))
-    return F.exists(others, linked)
+def _beside(parts: Column, others: Column, breaks: Column) -> Column:
+    """The ``parts`` that have one of ``others`` in their scope; a scope's number is that of the breaks before it."""
+    def scope(span: Column) -> Column:
+        return F.size(F.filter(breaks, lambda b: b["start"] < span["start"]))
+    return let(F.array_distinct(F.transform(others, scope)),
+               lambda scopes: F.filter(parts, lambda s: F.array_contains(scopes, scope(s))))
 
 
 def _joined(spans: Column) -> Column:
@@ -78,8 +77,9 @@ def scan_secrets(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     """``keys`` of every row with its spans.
 
     ``base`` has the strong spans, ``linked`` the weak parts that have their
-    complement nearby: a secret for a login name, a login name or access id
-    for a short or bare secret, a linked login for an endpoint. Each span has
+    complement in their scope: a secret for a login name; a login name, access
+    id or endpoint for a short or bare secret; a secret or access id for an
+    endpoint. Each span has
     start, end (exclusive, in code points) and the index of its kind in
     ``KINDS``. Null and empty texts have no spans; repeated rows stay.
     """
@@ -98,16 +98,15 @@ def scan_secrets(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     def link(w: Column) -> Column:
         names = F.concat(F.col("p.login"), F.col("p.access"))
         secrets = F.concat(F.filter(base, lambda s: s["kind"] != KINDS.index("access")), w["weak"])
-        logins = F.filter(F.col("p.login"), lambda s: _near(s, secrets, w["breaks"]))
-        return F.concat(logins, F.filter(w["weak"], lambda s: _near(s, names, w["breaks"])),
-                        let(F.concat(logins, F.col("p.access")), lambda ids: F.filter(
-                            w["ends"], lambda s: _near(s, ids, w["breaks"]))))
+        return F.concat(_beside(F.col("p.login"), secrets, w["breaks"]),
+                        _beside(w["weak"], F.concat(names, w["ends"]), w["breaks"]),
+                        _beside(w["ends"], F.concat(secrets, F.col("p.access")), w["breaks"]))
 
     weak = F.struct(F.concat(short, find_spans(F.col("text"), "bare", BARE_KEY)).alias("weak"),
                     find_spans(F.col("text"), "endpoint", ENDPOINT).alias("ends"),
                     find_spans(F.col("text"), "break", SCOPE_BREAK).alias("breaks"))
-    has_name = (F.size("p.login") > 0) | (F.size("p.access") > 0)
-    linked = F.when(has_name, let(weak, link)).otherwise(F.array().cast(_SPAN))
+    linkable = (F.size("p.login") > 0) | (F.size("p.access") > 0) | F.col("text").contains("://")
+    linked = F.when(linkable, let(weak, link)).otherwise(F.array().cast(_SPAN))
     return rows.select("keys", F.explode(F.array(F.struct(base.alias("base"), linked.alias("linked")))).alias("s")) \
         .select("keys.*", "s.base", "s.linked")
 
