@@ -20,6 +20,8 @@ from confluo.llm.common import let, lower_ascii
 FILTER_BLOCKS = 2 ** 18
 PROBES = 6
 _WORDS = 4
+#: Query parameters that say where a visitor came from, not which page is shown.
+TRACKING = "^(?:utm_[a-z]+|gclid|fbclid|msclkid|dclid)(?:=|$)"
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def canonical(url: Column) -> Column:
-    """One spelling of a page's address: no scheme, ``www.``, query, fragment or ``/`` at the end."""
+    """One spelling of a page's address: no scheme, ``www.``, fragment or ``/`` at the path's end.
+
+    The query stays, as many sites tell their pages apart by it alone; its
+    parameters are sorted, and those that only track visitors are left out.
+    """
     host, path = host_and_path(url)
-    return F.concat(F.regexp_replace(host, "^www\\.", ""), F.regexp_replace(path, "/+$", ""))
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)^.*?://[^?#]*\\?([^#]*)", 1)
+    kept = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING))), "&")
+    return F.concat(F.regexp_replace(host, "^www\\.", ""), F.regexp_replace(path, "/+$", ""),
+                    F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
 def first_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
