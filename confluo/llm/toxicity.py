@@ -37,7 +37,8 @@ _CLAUSE_END = 8
 _INSULT_BASE = 16
 
 MAX_LABELLED = 20_000
-MAX_STEMS = 20_000
+#: A task hands on its counts when it holds so many stems.
+HELD_STEMS = 200_000
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_STEM_DOCUMENTS = 4
 MIN_LOG_ODDS = 3.0
@@ -151,37 +152,37 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Stems that mark toxic documents, with their log odds; ``labelled`` has text and toxic (0 or 1).
 
     Of near copies among the toxic documents one counts.
-    Tasks count documents by stem, first over the toxic ones, which gives a
-    bounded list of candidates, then over all for those candidates.
+    Tasks count the documents of every stem, and only stems that pass are collected.
     """
-    def counted(df: DataFrame, wanted: set[str] | None) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            toxic, clean = Counter(), Counter()
-            for b in batches:
-                for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                    found = {s for w in set(map(_bare, (text or "").split())) if len(w) > 2 for s in stems(w)}
-                    (toxic if label else clean).update(found if wanted is None else found & wanted)
-            names = list(toxic | clean)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(
-                pa.array([c[n] for n in names], pa.int64()) for c in (toxic, clean))], ["stem", "toxic", "clean"])
-        return df.mapInArrow(run, "stem string, toxic long, clean long").groupBy("stem") \
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {0: Counter(), 1: Counter()}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for label, found in counts.items():
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), *(
+                    pa.array(list(found.values()) if label == k else [0] * len(found), pa.int64()) for k in (1, 0))],
+                    ["stem", "toxic", "clean"])
+                found.clear()
+        for b in batches:
+            for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                counts[int(label)].update({s for w in set(map(_bare, (text or "").split())) if len(w) > 2
+                                           for s in stems(w)})
+                if sum(map(len, counts.values())) > HELD_STEMS:
+                    yield from flush()
+        yield from flush()
     toxic_texts = stored(without_copies(labelled.where("toxic = 1")), "toxic-texts")
     labelled = labelled.where("toxic = 0").unionByName(toxic_texts)
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    candidates = {r["stem"] for r in counted(toxic_texts, None)
-                  .where(F.col("toxic") >= MIN_STEM_DOCUMENTS).orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS)
-                  .collect()}
-    if not candidates or not sizes.get(0):
+    if not sizes.get(0) or not sizes.get(1):
         return {}
-    found = {}
-    for r in counted(labelled, candidates).collect():
-        odds = math.log((r["toxic"] + 0.5) / (sizes[1] + 1)) - math.log((r["clean"] + 0.5) / (sizes[0] + 1))
-        expected = (r["toxic"] + r["clean"]) * sizes[1] / (sizes[0] + sizes[1])
-        surprise = r["toxic"] * math.log(r["toxic"] / expected) - (r["toxic"] - expected)
-        if odds >= MIN_LOG_ODDS and surprise >= MIN_SURPRISE:
-            found[r["stem"]] = round(odds, 1)
-    return found
+    toxic, clean = F.col("toxic"), F.col("clean")
+    odds = F.log((toxic + 0.5) / (sizes[1] + 1)) - F.log((clean + 0.5) / (sizes[0] + 1))
+    expected = (toxic + clean) * sizes[1] / (sizes[0] + sizes[1])
+    surprise = toxic * F.log(toxic / expected) - (toxic - expected)
+    found = labelled.select("text", "toxic").mapInArrow(run, "stem string, toxic long, clean long").groupBy("stem") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
+        .where((toxic >= MIN_STEM_DOCUMENTS) & (odds >= MIN_LOG_ODDS) & (surprise >= MIN_SURPRISE))
+    return {r["stem"]: round(r["odds"], 1) for r in found.select("stem", odds.alias("odds")).collect()}
 
 
 def fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
