@@ -3,14 +3,14 @@
 The matrix of documents by n-grams, multiplied with its transpose, holds how
 many n-grams each two documents share. Only few of its entries matter. Two sets
 of sizes m and n with a Jaccard similarity of t share at least
-k = t / (1 + t) * (m + n) n-grams, so they must meet in the first m - k + 1 and
-n - k + 1 of their columns, in any one order of all columns. With frequent
-columns last, these are rare ones.
+k = t / (1 + t) * (m + n) n-grams, so at least j of these lie in the first
+m - k + j and n - k + j of their columns, in any one order of all columns. With
+frequent columns last, these are rare ones.
 
 1. Equal sets are one row of the matrix.
-2. In every column the rows are paired with one of them, its head. A block of
-   rows is multiplied with the head's row: the products add up to the overlaps,
-   and pairs below the bound of their sizes go.
+2. In each of the first columns the rows are paired with one of them, its head.
+   Overlaps add up over the columns, and pairs below the bound of their sizes
+   go. The rest is multiplied whole, one block of rows with another.
 3. Most rows of a column are connected by now. What is left are pairs of
    rows in different components, which are found and multiplied likewise. So a
    large group of near copies never forms all its pairs, yet no link is lost.
@@ -33,10 +33,12 @@ from confluo.session import read_table
 
 WIDTH = 3
 PERCENT = 90
+#: N-grams that two similar sets must share in their first columns (j above).
+SHARED = 8
 #: Cells in which the columns' frequencies are counted; they only decide the order of columns.
-CELLS = 1 << 16
-#: Rows multiplied with one head in a task.
-BLOCK_ROWS = 4096
+CELLS = 1 << 18
+#: Rows of a block, about; two blocks are multiplied in a task.
+BLOCK_ROWS = 2048
 #: Texts taken apart at a time.
 SLICE = 1024
 
@@ -96,9 +98,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _column_order(sized: DataFrame) -> np.ndarray:
     """The rank of each cell by how many n-grams fall in it."""
     counts = np.zeros(CELLS, np.int64)
-    for r in sized.where("frequencies is not null").select(F.posexplode("frequencies").alias("cell", "n")) \
-            .groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        counts[r["cell"]] = r["n"]
+    found = sized.where("frequencies is not null").select(F.posexplode("frequencies").alias("cell", "n")) \
+        .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
     return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
 
 
@@ -121,7 +123,7 @@ def _first_columns(docs: DataFrame, order: np.ndarray, width: int, percent: int)
             for grams in gram_sets(b.column(0).to_pylist(), width):
                 if n := len(grams):
                     sorted_ = grams[np.argsort(rank[grams % np.uint64(CELLS)], kind="stable")]
-                    made.append((sorted_[:n - -(-percent * n // 100) + 1], _row_of(grams), n))
+                    made.append((sorted_[:n - -(-percent * n // 100) + SHARED], _row_of(grams), n))
             if made:
                 sizes = np.array([len(g) for g, _, _ in made])
                 yield pa.RecordBatch.from_arrays(
@@ -133,59 +135,75 @@ def _first_columns(docs: DataFrame, order: np.ndarray, width: int, percent: int)
     return docs.select("text").mapInArrow(run, "gram long, row long, size int, at int").distinct()
 
 
-def _may_meet(a: str, b: str, percent: int) -> Column:
-    """Whether two entries of one column allow the overlap that their rows' sizes ask for."""
+def _in_first(a: str, b: str, percent: int) -> Column:
+    """Whether two rows' sizes allow the overlap they ask for, and these entries are in the rows' first columns."""
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
     least = _least_overlap(size + other, percent)
-    return (F.least(size, other) >= least) & (F.col(f"{a}.at") <= size - least) & (F.col(f"{b}.at") <= other - least)
+    return (F.least(size, other) >= least) & (F.col(f"{a}.at") < size - least + SHARED) \
+        & (F.col(f"{b}.at") < other - least + SHARED)
+
+
+def _overlapping(a: str, b: str, met: DataFrame, percent: int) -> DataFrame:
+    """The pairs (head, row) of entries ``a`` and ``b`` that met in enough columns."""
+    least = _least_overlap(F.col(f"{a}.size") + F.col(f"{b}.size"), percent)
+    one, other = F.col(f"{a}.row"), F.col(f"{b}.row")
+    return met.select(F.least(one, other).alias("head"), F.greatest(one, other).alias("row"),
+                      F.least(least, F.lit(SHARED)).alias("least")) \
+        .groupBy("head", "row", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("head", "row")
 
 
 def _similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (head, row) whose sets are similar, stored.
 
-    ``firsts`` names a document for each row. The rows that meet one head are
-    dealt out in blocks, and the head's set goes to each of them.
+    ``firsts`` names a document for each row. Rows are dealt into blocks by
+    their smallest n-gram, which near copies have in common. Two blocks with a
+    pair between them meet in one task, so a row travels once for each block
+    that it has partners in and not for every partner.
     """
-    pairs = stored(pairs.distinct(), "ngram-pairs")
-    heads = pairs.groupBy("head").agg(F.count(F.lit(1)).alias("n")) \
-        .select("head", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    pairs = stored(pairs, "ngram-pairs")
     needed = pairs.select("head").union(pairs.select("row")).distinct().join(firsts, F.col("head") == F.col("row")) \
         .select("row", "doc_id", "text_hash")
     needed = stored(needed, "ngram-rows").alias("needed")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
+            sets = gram_sets(b.column(1).to_pylist(), width)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([s.tobytes() for s in gram_sets(b.column(1).to_pylist(), width)], pa.binary())],
-                ["row", "grams"])
+                [b.column(0), pa.array(np.array([s[0] for s in sets], np.uint64).view(np.int64)),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["row", "least", "grams"])
     same = F.col("t.doc_id").eqNullSafe(F.col("needed.doc_id")) & (F.col("t.text_hash") == F.col("needed.text_hash"))
     sets = stored(_texts(docs).alias("t").join(needed, same).select("needed.row", "t.text")
-                  .mapInArrow(sets_of, "row long, grams binary"), "ngram-sets")
-    of_heads = heads.join(sets, F.col("head") == F.col("row")) \
-        .select("head", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-                F.lit(None).cast("long").alias("row"), "grams")
-    of_rows = pairs.join(heads, "head").join(sets, "row") \
-        .select("head", F.pmod(F.hash("row"), "blocks").alias("block"), "row", "grams")
+                  .mapInArrow(sets_of, "row long, least long, grams binary"), "ngram-sets")
+    parts = sets.groupBy("least").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
+    blocks = sets.select("row", "least").distinct().join(parts, "least") \
+        .select("row", F.xxhash64("least", F.pmod(F.xxhash64("row"), "parts")).alias("block"))
+    placed = pairs.join(blocks.select(F.col("row").alias("head"), F.col("block").alias("a")), "head") \
+        .join(blocks.withColumnRenamed("block", "b"), "row")
+    placed = stored(placed.select("a", "b", "head", "row"), "ngram-blocks")
+    travelling = placed.select("a", "b", "head").union(placed.select("a", "b", "row")).distinct() \
+        .join(sets, F.col("head") == F.col("row")).select("a", "b", "head", F.lit(None).cast("long").alias("row"), "grams")
+    meeting = travelling.unionByName(placed.withColumn("grams", F.lit(None).cast("binary")))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted: each block's head, then the rows to multiply with it."""
-        head, grams = None, np.empty(0, np.uint64)
+        """Rows come sorted: each pair of blocks begins with its sets, then come the entries wanted of the product."""
+        place, held = None, {}
         for b in batches:
             links = []
-            for h, row, packed in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
-                mine = np.frombuffer(packed.as_buffer(), np.uint64)
+            for *at, head, row, grams in zip(*(c.to_pylist() for c in b.columns[:4]), b.column(4)):
+                if at != place:
+                    place, held = at, {}
                 if row is None:
-                    head, grams = h, mine
+                    held[head] = np.frombuffer(grams.as_py(), np.uint64)
                     continue
-                at = np.searchsorted(grams, mine)
-                overlap = int((grams[np.minimum(at, len(grams) - 1)] == mine).sum())
-                if 100 * overlap >= percent * (len(grams) + len(mine) - overlap):
+                mine, other = held[head], held[row]
+                near = np.minimum(np.searchsorted(mine, other), len(mine) - 1)
+                overlap = int((mine[near] == other).sum())
+                if 100 * overlap >= percent * (len(mine) + len(other) - overlap):
                     links.append((head, row))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["src", "dst"])
-    return stored(of_heads.unionByName(of_rows).repartition("head", "block")
-                  .sortWithinPartitions("head", "block", F.asc_nulls_first("row")).select("head", "row", "grams")
-                  .mapInArrow(multiply, "src long, dst long").distinct(), "ngram-links")
+    return stored(meeting.repartition("a", "b").sortWithinPartitions("a", "b", F.asc_nulls_first("row"))
+                  .select("a", "b", "head", "row", "grams").mapInArrow(multiply, "src long, dst long"), "ngram-links")
 
 
 def _links(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -197,25 +215,22 @@ def _links(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> tuple
     entry = F.struct("row", "size", "at")
     columns = entries.groupBy("gram").agg(F.min(entry).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(entries.join(columns, "gram").select("gram", entry.alias("entry"), "head", "n"), "ngram-columns")
-    with_heads = shared.where(_may_meet("head", "entry", percent) & (F.col("entry.row") != F.col("head.row")))
-    links = _similar(with_heads.select(F.col("head.row").alias("head"), F.col("entry.row").alias("row")),
-                     firsts, docs, width, percent)
+    with_heads = shared.where(_in_first("head", "entry", percent) & (F.col("entry.row") != F.col("head.row")))
+    links = _similar(_overlapping("head", "entry", with_heads, percent), firsts, docs, width, percent)
 
-    labels = connected_components(shared.where("n > 2").select("entry.row").distinct(), links, "row")
-    labelled = shared.where("n > 2").select("gram", "entry", F.col("head.row").alias("head"), "entry.row") \
-        .join(labels, "row").select("gram", "entry", "head", "cluster")
+    labels = connected_components(shared.select("entry.row").distinct(), links, "row")
+    labelled = shared.select("gram", "entry", "entry.row").join(labels, "row").select("gram", "entry", "cluster")
     parts = labelled.groupBy("gram", "cluster").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("gram").agg(F.max_by("cluster", F.struct("n", "cluster")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    # Of each column, all rows outside its largest component meet the others; the head has met them.
-    mixed = stored(labelled.join(parts.where("parts > 1"), "gram")
-                   .where(F.col("entry.row") != F.col("head")).drop("head", "parts"), "ngram-mixed-columns")
+    # Of each column, all rows outside its largest component meet those of other components.
+    mixed = stored(labelled.join(parts.where("parts > 1"), "gram").drop("parts"), "ngram-mixed-columns")
     few, all_ = mixed.where("cluster != main").alias("few"), mixed.alias("all")
     apart = (F.col("few.cluster") != F.col("all.cluster")) & \
         ((F.col("all.cluster") == F.col("all.main")) | (F.col("few.entry.row") < F.col("all.entry.row")))
     across = few.join(all_, (F.col("few.gram") == F.col("all.gram")) & apart
-                      & _may_meet("few.entry", "all.entry", percent)) \
-        .select(F.col("few.entry.row").alias("head"), F.col("all.entry.row").alias("row"))
-    return links.union(_similar(across, firsts, docs, width, percent)), firsts
+                      & _in_first("few.entry", "all.entry", percent))
+    return links.union(_similar(_overlapping("few.entry", "all.entry", across, percent), firsts, docs, width,
+                                percent)), firsts
 
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

@@ -32,7 +32,7 @@ from confluo.session import read_table
 TOP = 10
 BLOCK = 128
 #: Words and documents of a segment, at most (a longer text is a segment by itself).
-SEGMENT_WORDS, SEGMENT_DOCS = 1 << 21, 1 << 18
+SEGMENT_WORDS, SEGMENT_DOCS = 1 << 20, 1 << 18
 #: Query terms searched for at a time; more of them take further passes over the index.
 QUERY_TERMS = 1 << 20
 LENGTH_SHARE = 75
