@@ -45,15 +45,17 @@ def dimension_by_name(dimension: DataFrame) -> DataFrame:
     return first_per_name(dimension.where(F.col("bank_name").isNotNull() & (F.length("bank_name") > 0)))
 
 
-def judge_lines(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, dimension: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Every data line with the bank its name matches (score >= 90) or the reason it has none.
 
-    Distinct names are matched once; the (name -> bank) table is joined back
-    to the lines on the exact name. ``reason`` is null for matched lines.
+    Distinct names are matched once, unless a name table (``operators.name_table``)
+    has ``resolved`` them already; the banks are joined back to the lines on the
+    exact name. ``reason`` is null for matched lines.
     """
     fields = split_fields("body", ";")
     named = lines.select("*", fields.alias("_fields"), F.get(fields, NAME_FIELD).alias("_name"))
-    matches = match_table(named.select("_name"), "_name", dimension_by_name(dimension))
+    dim = dimension_by_name(dimension)
+    matches = match_table(named.select("_name"), "_name", dim) if resolved is None else known_matches(resolved, dim)
     reason = (F.when(F.size("_fields") <= NAME_FIELD, F.lit("short_line"))
               .when(F.col("_name") == "", F.lit("empty_name"))
               .when(F.col("_d_bank_name").isNull(), F.lit("no_match")))
@@ -80,9 +82,17 @@ def match_table(names: DataFrame, name_col: str, dim: DataFrame) -> DataFrame:
     ``dim`` has one row per name; its columns come back prefixed ``_d_``.
     """
     matches = best_match(names.select(F.col(name_col).alias("a")), dim.select(F.col("bank_name").alias("b")))
+    return _with_rows(matches.select(F.col("a").alias(name_col), "b"), dim)
+
+
+def known_matches(resolved: DataFrame, dim: DataFrame) -> DataFrame:
+    """As ``match_table``, with the matches that a name table holds; the names are in ``_name``."""
+    return _with_rows(resolved.select(F.col("name").alias("_name"), F.col("bank_name").alias("b")), dim)
+
+
+def _with_rows(matches: DataFrame, dim: DataFrame) -> DataFrame:
     prefixed = dim.select(*[F.col(c).alias(f"_d_{c}") for c in dim.columns])
-    return matches.join(prefixed, F.col("b") == F.col("_d_bank_name")).select(
-        F.col("a").alias(name_col), *[f"_d_{c}" for c in dim.columns])
+    return matches.join(prefixed, F.col("b") == F.col("_d_bank_name")).drop("b")
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from confluo.functions.numbers import parse_double, parse_double_comma, parse_whole_number
 from confluo.functions.text import CONGLOMERATE_MARKER, strip_marker, trim_space
 from confluo.operators.matching import scored_pairs
-from confluo.plans.queue import dimension_by_name, institution_field, match_table, queue_data_lines
+from confluo.plans.queue import dimension_by_name, institution_field, known_matches, match_table, queue_data_lines
 from confluo.schemas import COMPLAINT_FIELDS, COMPLAINT_HEADER, DIMENSION_COLUMNS
 from confluo.session import read_table, work_dir
 
@@ -80,20 +80,21 @@ def match_name(decoded: DataFrame) -> Column:
     return strip_marker(F.col("institution"), CONGLOMERATE_MARKER)
 
 
-def judge_messages(messages: DataFrame, dimension: DataFrame) -> DataFrame:
+def judge_messages(messages: DataFrame, dimension: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Every message decoded, with the dimension row its name matches (score >= 90) or the reason it has none.
 
-    Distinct names are matched once; messages join the (name -> bank) table
-    on the exact name, which AQE broadcasts when small or splits when one
-    name is hot. ``reason`` is null for matched messages, and the dimension's
-    columns are prefixed ``_d_``.
+    Distinct names are matched once, unless a name table (``operators.name_table``)
+    has ``resolved`` them already; messages join the banks on the exact name,
+    which AQE broadcasts when small or splits when one name is hot. ``reason``
+    is null for matched messages, and the dimension's columns are prefixed ``_d_``.
     """
     decoded = decode_messages(messages, "value")
     named = decoded.withColumn("_name", match_name(decoded))
     reason = (F.when(F.col("status") == "malformed", F.lit("malformed"))
               .when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("missing_name"))
               .when(F.col("_d_bank_name").isNull(), F.lit("no_match")))
-    matches = match_table(named.select("_name"), "_name", dimension_by_name(dimension))
+    dim = dimension_by_name(dimension)
+    matches = match_table(named.select("_name"), "_name", dim) if resolved is None else known_matches(resolved, dim)
     return named.join(matches, "_name", "left").withColumn("reason", reason)
 
 

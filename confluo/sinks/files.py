@@ -96,6 +96,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When the last complete write to ``path`` or one of its ``key=value`` folders ended; None without one."""
+    fs, hpath = _fs_path(spark, path)
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "{_SUCCESS,*=*/_SUCCESS}"))
+    return max((f.getModificationTime() for f in done or []), default=None)
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """The ``version=N`` folders holding a committed (_SUCCESS) write, ascending."""
     fs, hpath = _fs_path(spark, table_path)
