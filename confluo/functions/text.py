@@ -104,6 +104,21 @@ _ACCENTED, _UNACCENTED = _accent_table()
 DASH_VARIANTS = "–\u0096�"
 
 
+def _accented_latin() -> tuple[str, str]:
+    """Every precomposed letter with an ASCII base, the bases, then the combining marks, which stand for nothing."""
+    bases = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+    made = {c: b for c, b in bases.items() if b != c and b.isascii()}
+    return "".join(made) + "".join(map(chr, range(0x300, 0x370))), "".join(made.values())
+
+
+_LATIN, _LATIN_BASES = _accented_latin()
+
+
+def without_accents(c: str | Column) -> Column:
+    """Latin letters without their accents, written as one character or with combining marks."""
+    return F.translate(col_of(c), _LATIN, _LATIN_BASES)
+
+
 def fold_header(c: str | Column) -> Column:
     """Comparable form of a header: no case or accents, '_' as space, one dash, single spaces."""
     x = F.lower(F.translate(col_of(c), _ACCENTED, _UNACCENTED))

@@ -24,6 +24,8 @@ Plan, all of it Spark joins and aggregates:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -197,18 +199,24 @@ def scored_pairs(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
 
 
 def best_match(left: DataFrame, right: DataFrame, a: str = "a", b: str = "b",
-               threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+               threshold: int = DEFAULT_THRESHOLD, scorer: Callable[..., DataFrame] | None = None) -> DataFrame:
     """For each distinct left name, its best right name scoring >= threshold.
 
     Returns (a, b, score); ties go to the smallest right name by code point.
-    Left names without a qualifying right name are absent.
+    Left names without a qualifying right name are absent. Another ``scorer``
+    has the signature of ``scored_pairs`` and returns all pairs that reach the
+    threshold; how it finds them is its own affair (see ``word_matching``).
     """
     names = left.select(F.col(a).alias(a)).where(F.col(a).isNotNull() & (F.length(F.col(a)) > 0)).distinct()
     dims = right.select(F.col(b).alias(b)).where(F.col(b).isNotNull() & (F.length(F.col(b)) > 0)).distinct()
+    if scorer:
+        return _best_of(scorer(names, dims, a, b, threshold), a, b)
     exact = names.join(dims, names[a] == dims[b]).select(names[a].alias(a), dims[b].alias(b), F.lit(100.0).alias("score"))
     rest = names.join(dims, names[a] == dims[b], "left_anti")
-    fuzzy = scored_pairs(rest, dims, a, b, threshold)
-    best = fuzzy.groupBy(a).agg(
+    return exact.unionByName(_best_of(scored_pairs(rest, dims, a, b, threshold), a, b))
+
+
+def _best_of(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return pairs.groupBy(a).agg(
         F.min_by(F.struct(F.col(b), F.col("score")), F.struct(-F.col("score"), F.col(b))).alias("_m")
     ).select(a, F.col("_m")[b].alias(b), F.col("_m.score").alias("score"))
-    return exact.unionByName(best)

@@ -102,38 +102,38 @@ def upsert_latest(spark: SparkSession, table_path: str, updates: DataFrame,
 
 
 def read_merged(spark: SparkSession, table_path: str, schema: StructType, partitions: list[str]) -> DataFrame:
-    """The table ``merge_partitions`` keeps at ``table_path``: each partition from its newest version."""
-    from confluo.sinks.files import committed_versions
+    """The table ``merge_partitions`` keeps at ``table_path``: each partition's folder of its newest version, no other."""
+    from confluo.sinks.files import newest_partitions
 
-    folders = [f"{table_path}/version={v}" for v in committed_versions(spark, table_path)]
+    folders = newest_partitions(spark, table_path, len(partitions))
     if not folders:
         return spark.createDataFrame([], schema)
     versioned = StructType([*schema.fields, StructField("version", LongType())])
-    rows = spark.read.schema(versioned).option("basePath", table_path).parquet(*folders)
-    newest = rows.groupBy(*partitions).agg(F.max("version").alias("_newest")) \
-        .select(*[F.col(c).alias(f"_{c}") for c in partitions], "_newest")
-    same = F.col("version") == F.col("_newest")
-    for c in partitions:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return rows.join(newest, same, "left_semi").select(*schema.names)
+    return spark.read.schema(versioned).option("basePath", table_path).parquet(*folders).select(*schema.names)
 
 
 def merge_partitions(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str],
                      order: list[str | Column], partitions: list[str]) -> None:
     """Merge ``updates`` into the keyed, partitioned Parquet table at ``table_path``.
 
-    As ``upsert_latest``, but a merge writes only the partitions that the
-    updates touch. ``partitions`` belong to the key, so no record changes its
-    partition. A merge that stops half way leaves the table as it was.
+    As ``upsert_latest``, but a merge reads and writes only the partitions
+    that the updates touch. ``partitions`` belong to the key, so no record
+    changes its partition. A merge that stops half way leaves the table as it was.
     """
+    from confluo.session import checkpoint_root
     from confluo.sinks.files import latest_version
 
     newest = latest_version(spark, table_path)
-    touched = updates.select(*[F.col(c).alias(f"_{c}") for c in partitions]).distinct()
-    same = F.lit(True)
-    for c in partitions:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    current = read_merged(spark, table_path, updates.schema, partitions).join(touched, same, "left_semi")
-    merged = latest_per_key(current.unionByName(updates), key, order)
+    if newest is not None:
+        # Stored, as they are read twice: for the partitions they touch and for the merge.
+        checkpoint_root(spark)
+        updates = updates.checkpoint()
+        touched = updates.select(*[F.col(c).alias(f"_{c}") for c in partitions]).distinct()
+        same = F.lit(True)
+        for c in partitions:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        current = read_merged(spark, table_path, updates.schema, partitions).join(touched, same, "left_semi")
+        updates = current.unionByName(updates)
+    merged = latest_per_key(updates, key, order)
     merged.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(
         f"{table_path}/version={0 if newest is None else newest + 1}")

@@ -17,6 +17,7 @@ from confluo.operators.matching import scored_pairs
 from confluo.plans.queue import dimension_by_name, institution_field, known_matches, match_table, queue_data_lines
 from confluo.schemas import COMPLAINT_FIELDS, COMPLAINT_HEADER, DIMENSION_COLUMNS
 from confluo.session import read_table, work_dir
+from confluo.sinks.files import latest_version, write_version
 
 MESSAGE_KEY = ["partition_id", "msg_offset"]
 DECODED_COLUMNS = ["partition_id", "msg_offset", "published_at", "status", *COMPLAINT_FIELDS]
@@ -172,23 +173,35 @@ def topic_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_rejects_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages that matched no bank when published but match one of the whole dimension now.
 
-    They are stored in ``out_dir/recovered`` and returned; messages that still
-    match nothing are stored in ``out_dir/rejects`` with their reason. Running
-    it again on the same folder replaces both.
+    ``out_dir/enriched`` stores every enriched message once. A run takes up
+    the messages that are not in it: those that matched when published are
+    added as they were then, and those that match only now are added and
+    returned. The others go to ``out_dir/rejects`` with their reason. So a
+    second run against the same dimension recovers nothing. Names are scored
+    once for both questions.
     """
     out = out_dir or work_dir(spark, "topic_replay")
-    dimension = read_table(spark, base_dir, "bank_dimension")
-    judged = judge_messages(_messages(spark, base_dir), dimension)
-    judged.write.mode("overwrite").parquet(f"{out}/judged")
-    judged = spark.read.schema(judged.schema).parquet(f"{out}/judged")
-    first = best_bank_over_time(judged.where("reason is null"), dimension) \
-        .select("_name", F.col("_timeline")[0]["created_at"].alias("_since"))
-    late = judged.where("reason is null").join(first, "_name", "left") \
-        .where(F.col("_since").isNull() | F.col("published_at").isNull() | (F.col("_since") > F.col("published_at")))
-    recovered = with_dimension(late)
-    recovered.write.mode("overwrite").parquet(f"{out}/recovered")
+    run = (latest_version(spark, f"{out}/enriched") or 0) + 1
+    messages = _messages(spark, base_dir)
+    if run > 1:
+        messages = messages.join(spark.read.parquet(f"{out}/enriched").select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    decoded = decode_messages(messages, "value")
+    named = decoded.withColumn("_name", match_name(decoded))
+    timelines = best_bank_over_time(named.where("status = 'ok'"), read_table(spark, base_dir, "bank_dimension"))
+    then = F.filter("_timeline", lambda bank: bank["created_at"] <= F.col("published_at"))
+    judged = named.join(timelines, "_name", "left").withColumn("_then", F.try_element_at(then, F.lit(-1))) \
+        .withColumn("_bank", F.coalesce("_then", F.try_element_at("_timeline", F.lit(-1))))
+    reason = (F.when(F.col("status") == "malformed", F.lit("malformed"))
+              .when(F.coalesce(F.col("_name"), F.lit("")) == "", F.lit("missing_name"))
+              .when(F.col("_bank").isNull(), F.lit("no_match")))
+    judged.withColumn("reason", reason).drop("_timeline").write.mode("overwrite").parquet(f"{out}/judged/run={run}")
+    judged = spark.read.parquet(f"{out}/judged/run={run}")
+    found = judged.where("reason is null").select("*", *[F.col("_bank")[c].alias(f"_d_{c}") for c in DIMENSION_COLUMNS])
+    both = with_dimension(found.where("_then is not null")).withColumn("recovered", F.lit(False)) \
+        .unionByName(with_dimension(found.where("_then is null")).withColumn("recovered", F.lit(True)))
+    stored = write_version(spark, f"{out}/enriched", both, run)
     rejected_messages(judged).write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.schema(recovered.schema).parquet(f"{out}/recovered")
+    return stored.where("recovered").drop("recovered")
 
 
 def topic_dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -117,6 +117,18 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(versions)
 
 
+def newest_partitions(spark: SparkSession, table_path: str, depth: int) -> list[str]:
+    """The partition folders, ``depth`` levels below the committed versions, each from the newest version that has it."""
+    newest: dict[str, str] = {}
+    for version in committed_versions(spark, table_path):
+        root = f"{table_path}/version={version}"
+        fs, pattern = _fs_path(spark, root + "/*=*" * depth)
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().toString()
+            newest[folder.split(f"/version={version}/", 1)[1]] = folder
+    return sorted(newest.values())
+
+
 def latest_version(spark: SparkSession, table_path: str) -> int | None:
     """The newest committed version, or None."""
     return max(committed_versions(spark, table_path), default=None)
