@@ -40,29 +40,38 @@ ORDINARY = frozenset("a an the this that these those what which who whose whom w
                      "find let suppose given after before during der die das ein eine wer was wie wo wann warum welche "
                      "ist sind el la los las un una qué quién cuál cuándo cuánto cómo dónde es son le les une qui que "
                      "quel quelle quand comment pourquoi où est sont".split())
-_NUMBER = re.compile(r"[^\w]*[-+]?\d[\d.,:/]*(%|[a-z]{0,3})[^\w]*", re.IGNORECASE)
+_NUMBER = re.compile(r"[^\w]*[-+]?\d[\d.,:/]*(%|[a-z]{0,3})[^\w]*", re.IGNORECASE).fullmatch
+_DIGIT = re.compile(r"\d").search
+_SENTENCE_END = re.compile(r"[.!?:]\W*$").search
+_OUTER_MARKS = re.compile(r"^\W+|\W+$").sub
 NUMBER, CAPITAL, UNIT, ENDS, COMMON = 1, 2, 4, 8, 16
 _FLAGS = 31
 SLOTS = {NUMBER: 32, UNIT: 64, CAPITAL: 96}
 
 
 def _bare(word: str) -> str:
-    return re.sub(r"^\W+|\W+$", "", word)
+    return word if word.isalpha() else _OUTER_MARKS("", word)
 
 
-def _hash(bare: str) -> int:
-    return xxhash.xxh64_intdigest(bare.lower().encode("utf-8", "surrogatepass"))
+def _hash(lower: str) -> int:
+    return xxhash.xxh64_intdigest(lower.encode("utf-8", "surrogatepass"))
 
 
 def _code(word: str, ordinary: bytes) -> int:
     """A word's hash without its case and punctuation, with flags in the low bits; ``ordinary`` is a filter of words."""
-    bare = _bare(word)
-    made, capital = _hash(bare), bare[:1].isupper()
-    bit = made & (FILTER_BITS - 1)
-    common = capital and (bare.lower() in ORDINARY or ordinary[bit >> 3] >> (bit & 7) & 1)
-    flags = (ENDS if re.search(r"[.!?:]\W*$", word) else 0) | (CAPITAL if capital else 0) \
-        | (UNIT if bare.lower() in UNITS else 0) | (NUMBER if _NUMBER.fullmatch(word) else 0) \
-        | (COMMON if common else 0)
+    plain = word.isalpha()
+    bare = word if plain else _OUTER_MARKS("", word)
+    lower = bare.lower()
+    made = _hash(lower)
+    flags = UNIT if lower in UNITS else 0
+    if bare[:1].isupper():
+        bit = made & (FILTER_BITS - 1)
+        flags |= CAPITAL | (COMMON if lower in ORDINARY or ordinary[bit >> 3] >> (bit & 7) & 1 else 0)
+    if not plain:
+        if not word[-1].isalnum() and _SENTENCE_END(word):
+            flags |= ENDS
+        if _DIGIT(word) and _NUMBER(word):
+            flags |= NUMBER
     return made & ~_FLAGS | flags
 
 
@@ -77,8 +86,9 @@ def split_lines(text: str) -> tuple[list[str], list[int]]:
     return words, starts
 
 
-def templates(words: list[str], lines: list[int], codes: WordCodes) -> tuple[np.ndarray, list]:
-    """The plain code of each word; then templates: each word's code or slot type, and which words are placeholders.
+def templates(words: list[str], lines: list[int], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, list]:
+    """The plain code of each word, and whether it begins a sentence or line; then templates: each word's code or slot
+    type, and which words are placeholders.
 
     A capital counts as a name unless an ordinary word begins a sentence with
     it. Where such a word may still be a name, because it has a capital inside
@@ -101,7 +111,7 @@ def templates(words: list[str], lines: list[int], codes: WordCodes) -> tuple[np.
     unsure &= wrapped | np.isin(plain, plain[capital & ~starts])
     if unsure.any():
         made.append((np.where(unsure, np.uint64(SLOTS[CAPITAL]), made[0][0]), slot | unsure))
-    return plain, made
+    return plain, starts, made
 
 
 def _rolled(code: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -118,11 +128,14 @@ def windows(words: list[str], lines: list[int], codes: WordCodes,
             lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Windows of each template (length 0), then of the plain words in each of ``lengths``.
 
-    Each with its hashes, whether they are of use (templates need enough
-    ordinary words), and the placeholders.
+    Each with its hashes, whether they are of use, and the placeholders.
+    Templates need enough ordinary words. Plain windows of fewer than five
+    words need to stand alone, from the start to the end of sentences or
+    lines: such words are common inside of them.
     """
     before = None
-    plain, made_of = templates(words, lines, codes)
+    plain, starts, made_of = templates(words, lines, codes)
+    ends = np.append(starts[1:], True)
     for code, slot in made_of:
         made = _rolled(code, WINDOW_WORDS)
         literals = np.concatenate(([0], np.cumsum(~slot)))
@@ -133,7 +146,8 @@ def windows(words: list[str], lines: list[int], codes: WordCodes,
         yield 0, made, useful, slot
     for length in lengths:
         made = _rolled(plain, length, length)
-        yield length, made, np.ones(len(made), bool), np.zeros(len(words), bool)
+        useful = starts[:len(made)] & ends[length - 1:] if length < WINDOW_WORDS else np.ones(len(made), bool)
+        yield length, made, useful, np.zeros(len(words), bool)
 
 
 def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = None,
@@ -191,7 +205,7 @@ def _ordinary_words(texts: DataFrame) -> bytes:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = {_bare(w) for text in b.column(0).to_pylist() for w in (text or "").split()}
-            made = np.array([_hash(w) for w in words if w[:1].islower()], np.uint64)
+            made = np.array([_hash(w.lower()) for w in words if w[:1].islower()], np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64))], ["window"])
     return _filter_of(texts.select("text").mapInArrow(run, "window long"))
 
@@ -202,8 +216,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     ``share`` of the item's windows, at least ``min_share``, occur in the
     document word for word, or as templates in passages with consistent slots;
     ``changed`` says whether some placeholder has another word there. An item
-    of under five words must occur whole. Texts without a letter or digit
-    match nothing.
+    of under five words must occur whole, as a sentence or line of its own.
+    Texts without a letter or digit match nothing.
     """
     ordinary = _ordinary_words(benchmark)
     texts = benchmark.where(F.col("text").rlike("[\\p{L}\\p{N}]")) \

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -33,6 +34,9 @@ END_ID = 1
 BATCH_TOKENS = 1 << 21
 #: The vocabulary's rule for splitting text before merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: ``tiktoken`` overflows its stack on several hundred thousand white-space characters in a row.
+MOST_WHITE = 100_000
+_LONG_WHITE = re.compile(r"\s{%d}" % MOST_WHITE).search
 Plan = list[tuple[int, int, int, int, int]]
 
 
@@ -50,7 +54,7 @@ def token_ids(text: str | None, folder: str) -> list[int]:
     """The text's ids, then the end id; null is the empty text."""
     exact, fast, special = _encoders(folder)
     text = text or ""
-    if any(s in text for s in special):
+    if any(s in text for s in special) or len(text) >= MOST_WHITE and _LONG_WHITE(text):
         return [*exact.encode(text, add_special_tokens=False).ids, END_ID]
     return [*fast.encode_ordinary(text), END_ID]
 
