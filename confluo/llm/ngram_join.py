@@ -7,8 +7,11 @@ k = t / (1 + t) * (m + n) n-grams, so at least j of these lie in the first
 m - k + j and n - k + j of their columns, in any one order of all columns. With
 frequent columns last, these are rare ones.
 
-1. Equal sets are one row of the matrix.
-2. In each of the first columns the rows are paired with one of them, its head.
+1. Equal sets are one row of the matrix. N-grams that no other row has can't
+   be shared: a row that has too many of them is similar to none.
+2. In each of the first columns the rows are paired with one of them, its head,
+   which is the row with the fewest n-grams of its own: the original, if the
+   others are its copies with changes.
    Overlaps add up over the columns, and pairs below the bound of their sizes
    go. The rest is multiplied whole, one block of rows with another.
 3. Most rows of a column are connected by now. What is left are pairs of
@@ -33,7 +36,7 @@ from confluo.session import read_table
 
 WIDTH = 3
 PERCENT = 90
-#: N-grams that two similar sets must share in their first columns (j above).
+#: N-grams that two similar sets must share in their first columns, at least (j above).
 SHARED = 8
 #: Cells in which the columns' frequencies are counted; they only decide the order of columns.
 CELLS = 1 << 18
@@ -135,21 +138,32 @@ def _first_columns(docs: DataFrame, order: np.ndarray, width: int, percent: int)
     return docs.select("text").mapInArrow(run, "gram long, row long, size int, at int").distinct()
 
 
-def _in_first(a: str, b: str, percent: int) -> Column:
-    """Whether two rows' sizes allow the overlap they ask for, and these entries are in the rows' first columns."""
+def _listed(size: Column, percent: int) -> Column:
+    """How many first columns of a row of this size ``_first_columns`` gives."""
+    return F.least(size, size - F.ceil(F.lit(percent) * size / 100) + SHARED)
+
+
+def _needed(a: str, b: str, percent: int) -> tuple[Column, Column]:
+    """The overlap that two rows' sizes ask for, and how much of it must lie in their first columns, as far as listed."""
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
     least = _least_overlap(size + other, percent)
-    return (F.least(size, other) >= least) & (F.col(f"{a}.at") < size - least + SHARED) \
-        & (F.col(f"{b}.at") < other - least + SHARED)
+    return least, least + F.least(_listed(size, percent) - size, _listed(other, percent) - other)
+
+
+def _in_first(a: str, b: str, percent: int) -> Column:
+    """Whether two rows can share what their sizes ask for, and these entries are in the rows' first columns."""
+    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    least, early = _needed(a, b, percent)
+    return (F.least(size - F.col(f"{a}.own"), other - F.col(f"{b}.own")) >= least) \
+        & (F.col(f"{a}.at") < size - least + early) & (F.col(f"{b}.at") < other - least + early)
 
 
 def _overlapping(a: str, b: str, met: DataFrame, percent: int) -> DataFrame:
     """The pairs (head, row) of entries ``a`` and ``b`` that met in enough columns."""
-    least = _least_overlap(F.col(f"{a}.size") + F.col(f"{b}.size"), percent)
     one, other = F.col(f"{a}.row"), F.col(f"{b}.row")
     return met.select(F.least(one, other).alias("head"), F.greatest(one, other).alias("row"),
-                      F.least(least, F.lit(SHARED)).alias("least")) \
-        .groupBy("head", "row", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("head", "row")
+                      _needed(a, b, percent)[1].alias("early")) \
+        .groupBy("head", "row", "early").agg(F.count(F.lit(1)).alias("n")).where("n >= early").select("head", "row")
 
 
 def _similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -212,9 +226,14 @@ def _links(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> tuple
     firsts = stored(sized.where("row is not null").groupBy("row").agg(first)
                     .select("row", "first.doc_id", "first.text_hash"), "ngram-firsts")
     entries = _first_columns(docs, _column_order(sized), width, percent)
-    entry = F.struct("row", "size", "at")
-    columns = entries.groupBy("gram").agg(F.min(entry).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(entries.join(columns, "gram").select("gram", entry.alias("entry"), "head", "n"), "ngram-columns")
+    columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(entries.join(columns, "gram").select("gram", "row", "size", "at"), "ngram-entries")
+    able = shared.groupBy("row", "size").agg((_listed(F.col("size"), percent) - F.count(F.lit(1))).alias("own")) \
+        .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")).drop("size")
+    entry = F.struct("own", "row", "size", "at")
+    shared = stored(shared.join(able, "row").select("gram", entry.alias("entry")), "ngram-able-entries")
+    heads = shared.groupBy("gram").agg(F.min("entry").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(shared.join(heads, "gram").drop("n"), "ngram-columns")
     with_heads = shared.where(_in_first("head", "entry", percent) & (F.col("entry.row") != F.col("head.row")))
     links = _similar(_overlapping("head", "entry", with_heads, percent), firsts, docs, width, percent)
 
