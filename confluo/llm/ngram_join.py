@@ -7,8 +7,7 @@ k = t / (1 + t) * (m + n) n-grams, so at least j of these lie in the first
 m - k + j and n - k + j of their columns, in any one order of all columns. With
 frequent columns last, these are rare ones.
 
-1. Equal sets are one row of the matrix. N-grams that no other row has can't
-   be shared: a row that has too many of them is similar to none.
+1. Equal sets are one row of the matrix.
 2. In each of the first columns the rows are paired with one of them, its head,
    which is the row with the fewest n-grams of its own: the original, if the
    others are its copies with changes.
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.llm.common import stored
-from confluo.llm.encoded import AT_WHITE, encoded_words
+from confluo.llm.encoded import AT_WHITE, encoded_words, ramps
 from confluo.operators.graph import connected_components
 from confluo.session import read_table
 
@@ -113,9 +112,10 @@ def _least_overlap(total: Column, percent: int) -> Column:
 
 
 def _first_columns(docs: DataFrame, order: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(gram, row, size, at): the entries in which a row may meet a similar one, once for equal sets.
+    """(gram, row, size, at, edge): the entries in which a row may meet a similar one, once for equal sets.
 
-    The most columns are needed beside the smallest partner.
+    The most columns are needed beside the smallest partner. ``edge`` is the
+    place of the row's last such column among all columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(order)
 
@@ -125,17 +125,17 @@ def _first_columns(docs: DataFrame, order: np.ndarray, width: int, percent: int)
             made = []
             for grams in gram_sets(b.column(0).to_pylist(), width):
                 if n := len(grams):
-                    sorted_ = grams[np.argsort(rank[grams % np.uint64(CELLS)], kind="stable")]
-                    made.append((sorted_[:n - -(-percent * n // 100) + SHARED], _row_of(grams), n))
+                    first = grams[np.argsort(rank[grams % np.uint64(CELLS)], kind="stable")[:n - -(-percent * n // 100) + SHARED]]
+                    edge = int(rank[int(first[-1]) % CELLS]) << 44 | int(first[-1]) >> 20
+                    made.append((first, _row_of(grams), n, edge))
             if made:
-                sizes = np.array([len(g) for g, _, _ in made])
+                columns, rows, counts, edges = zip(*made)
+                sizes = np.array(list(map(len, columns)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([g for g, _, _ in made]).view(np.int64)),
-                     pa.array(np.repeat(np.array([r for _, r, _ in made], np.int64), sizes)),
-                     pa.array(np.repeat(np.array([n for _, _, n in made], np.int32), sizes)),
-                     pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in sizes]))],
-                    ["gram", "row", "size", "at"])
-    return docs.select("text").mapInArrow(run, "gram long, row long, size int, at int").distinct()
+                    [pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.repeat(np.array(rows, np.int64), sizes)),
+                     pa.array(np.repeat(np.array(counts, np.int32), sizes)), pa.array(ramps(sizes).astype(np.int32)),
+                     pa.array(np.repeat(np.array(edges, np.int64), sizes))], ["gram", "row", "size", "at", "edge"])
+    return docs.select("text").mapInArrow(run, "gram long, row long, size int, at int, edge long").distinct()
 
 
 def _listed(size: Column, percent: int) -> Column:
@@ -151,11 +151,17 @@ def _needed(a: str, b: str, percent: int) -> tuple[Column, Column]:
 
 
 def _in_first(a: str, b: str, percent: int) -> Column:
-    """Whether two rows can share what their sizes ask for, and these entries are in the rows' first columns."""
+    """Whether two rows can share what their sizes ask for, and these entries are in the rows' first columns.
+
+    Where a row's first columns end before the other's, those of them that no
+    row has among its first are not in the other row at all.
+    """
     size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
     least, early = _needed(a, b, percent)
-    return (F.least(size - F.col(f"{a}.own"), other - F.col(f"{b}.own")) >= least) \
-        & (F.col(f"{a}.at") < size - least + early) & (F.col(f"{b}.at") < other - least + early)
+    edge, other_edge = F.col(f"{a}.edge"), F.col(f"{b}.edge")
+    most, other_most = size - F.col(f"{a}.own"), other - F.col(f"{b}.own")
+    most = F.when(edge < other_edge, most).when(edge > other_edge, other_most).otherwise(F.greatest(most, other_most))
+    return (F.least(size, other, most) >= least) & (F.col(f"{a}.at") < size - least + early) & (F.col(f"{b}.at") < other - least + early)
 
 
 def _overlapping(a: str, b: str, met: DataFrame, percent: int) -> DataFrame:
@@ -227,13 +233,11 @@ def _links(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> tuple
                     .select("row", "first.doc_id", "first.text_hash"), "ngram-firsts")
     entries = _first_columns(docs, _column_order(sized), width, percent)
     columns = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(entries.join(columns, "gram").select("gram", "row", "size", "at"), "ngram-entries")
-    able = shared.groupBy("row", "size").agg((_listed(F.col("size"), percent) - F.count(F.lit(1))).alias("own")) \
-        .where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")).drop("size")
-    entry = F.struct("own", "row", "size", "at")
-    shared = stored(shared.join(able, "row").select("gram", entry.alias("entry")), "ngram-able-entries")
-    heads = shared.groupBy("gram").agg(F.min("entry").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(shared.join(heads, "gram").drop("n"), "ngram-columns")
+    shared = stored(entries.join(columns, "gram").select("gram", "row", "size", "at", "edge"), "ngram-entries")
+    unshared = shared.groupBy("row", "size").agg((_listed(F.col("size"), percent) - F.count(F.lit(1))).alias("own")).drop("size")
+    shared = shared.join(unshared, "row").select("gram", F.struct("own", "row", "size", "at", "edge").alias("entry"))
+    shared = stored(shared, "ngram-bounded-entries")
+    shared = stored(shared.join(shared.groupBy("gram").agg(F.min("entry").alias("head")), "gram"), "ngram-columns")
     with_heads = shared.where(_in_first("head", "entry", percent) & (F.col("entry.row") != F.col("head.row")))
     links = _similar(_overlapping("head", "entry", with_heads, percent), firsts, docs, width, percent)
 
