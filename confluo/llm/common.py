@@ -12,6 +12,8 @@ from confluo.session import work_dir
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = " \t\n\x0b\x0c\r"
 WHITE_CLASS = "[\\x20\\x09-\\x0D]"
+#: Bits of a filter that turns rows away in a scan: 2 MB, however many hashes it is made of.
+FILTER_BITS = 1 << 24
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,6 +51,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_filter(hashes: DataFrame, column: str = "window") -> bytes:
+    """A filter with the bit of each hash (a long) set, that of its lowest binary digits; built by tasks."""
+    bit = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
+    parts = hashes.groupBy(F.floor(bit / 32768).alias("part")) \
+        .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
+    made = bytearray(FILTER_BITS // 8)
+    for r in parts:
+        made[r["part"] * 4096:(r["part"] + 1) * 4096] = r["bits"]
+    return bytes(made)
+
+
 def with_positions(df: DataFrame, group: str, order: list[str], name: str, blocks: int = 256) -> DataFrame:
     """Number the rows of each ``group`` value from 0 without gaps, in a column ``name``.
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.llm.common import fresh, stored
+from confluo.llm.common import FILTER_BITS, fresh, hash_filter, stored
 from confluo.llm.wordcodes import WordCodes
 from confluo.session import read_table
 
@@ -26,8 +26,6 @@ WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 #: Windows with fewer ordinary words say nothing: tables of figures would all match.
 MIN_LITERALS = 3
-#: Bits of the filter that turns away other windows in the scan: 2 MB at any size of the benchmark.
-FILTER_BITS = 1 << 24
 
 #: Units that become a placeholder after a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs hour hours day days week weeks "
@@ -189,17 +187,6 @@ def _window_rows(df: DataFrame, ordinary: bytes, filter_bits: bytes | None = Non
     return df.mapInArrow(run, "id long, text_hash long, at long, length long, window long, slots array<string>")
 
 
-def _filter_of(items: DataFrame) -> bytes:
-    """The filter with the bit of each ``window`` set; built by tasks, ``FILTER_BITS`` in all."""
-    bit = F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
-    parts = items.groupBy(F.floor(bit / 32768).alias("part")) \
-        .agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
-    made = bytearray(FILTER_BITS // 8)
-    for r in parts:
-        made[r["part"] * 4096:(r["part"] + 1) * 4096] = r["bits"]
-    return bytes(made)
-
-
 def _ordinary_words(texts: DataFrame) -> bytes:
     """A filter of the words that stand in lower case in ``texts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +194,7 @@ def _ordinary_words(texts: DataFrame) -> bytes:
             words = {_bare(w) for text in b.column(0).to_pylist() for w in (text or "").split()}
             made = np.array([_hash(w.lower()) for w in words if w[:1].islower()], np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64))], ["window"])
-    return _filter_of(texts.select("text").mapInArrow(run, "window long"))
+    return hash_filter(texts.select("text").mapInArrow(run, "window long"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -230,7 +217,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
             ("size", F.col("item_length") == 0), ("plain_size", F.col("item_length") > 0))))
     lengths = [r[0] for r in items.where("item_length > 0").select("item_length").distinct().collect()]
     hits = _window_rows(docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))), "text"),
-                        ordinary, _filter_of(items), lengths)
+                        ordinary, hash_filter(items), lengths)
     found = hits.join(items, "window")
     keys = ["id", "text_hash", "item_id", "item_hash"]
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confluo.llm.common import stored
+from confluo.llm.common import FILTER_BITS, hash_filter, stored
 from confluo.llm.encoded import AT_WHITE, encoded_words, ramps
 from confluo.operators.graph import connected_components
 from confluo.session import read_table
@@ -184,16 +184,21 @@ def _similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, p
     needed = pairs.select("head").union(pairs.select("row")).distinct().join(firsts, F.col("head") == F.col("row")) \
         .select("row", "doc_id", "text_hash")
     needed = stored(needed, "ngram-rows").alias("needed")
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(needed, "text_hash"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets of the texts that pass the filter, so that the other texts stay out of the join."""
+        bits = np.frombuffer(wanted.value, np.uint8)
         for b in _slices(batches):
-            sets = gram_sets(b.column(1).to_pylist(), width)
+            bit = b.column(1).to_numpy() & (FILTER_BITS - 1)
+            b = b.filter(pa.array((bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0))
+            sets = gram_sets(b.column(2).to_pylist(), width)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(np.array([s[0] for s in sets], np.uint64).view(np.int64)),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["row", "least", "grams"])
+                [b.column(0), b.column(1), pa.array([int(s[0]) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "text_hash", "least", "grams"])
     same = F.col("t.doc_id").eqNullSafe(F.col("needed.doc_id")) & (F.col("t.text_hash") == F.col("needed.text_hash"))
-    sets = stored(_texts(docs).alias("t").join(needed, same).select("needed.row", "t.text")
-                  .mapInArrow(sets_of, "row long, least long, grams binary"), "ngram-sets")
+    sets = _texts(docs).mapInArrow(sets_of, "doc_id long, text_hash long, least long, grams binary").alias("t")
+    sets = stored(sets.join(needed, same).select("needed.row", "t.least", "t.grams"), "ngram-sets")
     parts = sets.groupBy("least").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
     blocks = sets.select("row", "least").distinct().join(parts, "least") \
         .select("row", F.xxhash64("least", F.pmod(F.xxhash64("row"), "parts")).alias("block"))
