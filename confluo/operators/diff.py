@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+#: Parts that the keys of a stored snapshot are dealt into, by hash.
+PARTS = 64
+_PART = "_key_part"
 IDENTICAL, CHANGED, NEW, DELETED = "identical", "changed", "new", "deleted"
 
 
@@ -68,3 +72,39 @@ def changed_values(reference: DataFrame, compare: DataFrame, keys: list[str], co
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys (null equals null) occurring on more than one row, with their row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def store_snapshot(df: DataFrame, path: str, keys: list[str], compared: list[str], parts: int = PARTS) -> None:
+    """Store a table version so that ``stored_changes`` can skip what stayed the same.
+
+    ``path/rows`` has one folder per part of the keys, ``path/digests`` the
+    row count and a digest of the keys and compared values of each part. The
+    digest adds up row hashes, so the order of rows doesn't matter.
+    """
+    dealt = df.withColumn(_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    dealt.hint("rebalance", _PART).write.mode("overwrite").partitionBy(_PART).parquet(f"{path}/rows")
+    values = list(dict.fromkeys([*keys, *compared]))
+    # A hash passes over nulls, so it is told where they are.
+    row = F.xxhash64(*values, *[F.col(c).isNull() for c in values]).cast("decimal(20,0)")
+    _stored_rows(df.sparkSession, path, df.schema).groupBy(_PART).agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("digest")) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path}/digests")
+
+
+def _stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields]).add(_PART, IntegerType())).parquet(f"{path}/rows")
+
+
+def stored_changes(spark: SparkSession, reference_path: str, compare_path: str, schema: StructType, keys: list[str],
+                   compared: list[str], flag: str = "flag") -> DataFrame:
+    """The rows of ``keyed_diff`` that are new, changed or deleted, from two stored snapshots.
+
+    Digests are compared first, and only parts where they differ are read and
+    joined. Both snapshots need the same ``schema`` and number of parts.
+    """
+    old, new = (spark.read.parquet(f"{p}/digests") for p in (reference_path, compare_path))
+    alone = old.union(new).groupBy(_PART, "rows", "digest").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+    # At most as many numbers as there are parts; as literals they prune the folders of both scans.
+    differing = [r[0] for r in alone.select(_PART).distinct().collect()]
+    before, after = (_stored_rows(spark, p, schema).where(F.col(_PART).isin(differing)).drop(_PART)
+                     for p in (reference_path, compare_path))
+    return keyed_diff(before, after, keys, compared, flag).where(F.col(flag) != IDENTICAL)

@@ -22,6 +22,15 @@ def derive_column(df: DataFrame, name: str, sql_expression: str, data_type: str
     return df.withColumn(name, value.cast(data_type) if data_type else value)
 
 
+def define_function(spark: SparkSession, signature: str, returns: str, body: str) -> None:
+    """Define a function in SQL for this session, such as ``("twice(n INT)", "INT", "2 * n")``.
+
+    Spark puts the body in place of each call, so it is optimized and compiled
+    with the query around it. A function of the same name is replaced.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")
+
+
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop rows with a null in any key column; blank or space-only keys stay.
 

@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from confluo.functions.keys import normalize_tax_id
 from confluo.functions.text import PRUDENTIAL_MARKER, remove_literal, strip_marker
-from confluo.operators.records import first_per_key
+from confluo.operators.records import define_function, derive_column, first_per_key
 from confluo.session import read_table, work_dir
 
 
+# Users' own cleaning rules in SQL: signature, type and body.
+LEGAL_FORM = ("bank_legal_form(name STRING)", "STRING",
+              "CASE WHEN name RLIKE ' S[./]A[.]?$' THEN 'S.A.' WHEN name RLIKE ' LTDA[.]?$' THEN 'LTDA.' END")
+SHORT_NAME = ("bank_short_name(name STRING)", "STRING", "regexp_replace(name, ' (S[./]A|LTDA)[.]?$', '')")
+
+
 def clean_banks(registry: DataFrame) -> DataFrame:
     """Registry rows with the prudential marker removed and the name trimmed."""
     return registry.select("segment", "tax_id", strip_marker(F.col("name"), PRUDENTIAL_MARKER).alias("name"))
@@ -38,6 +44,14 @@ def banks_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_banks(read_table(spark, base_dir, "bank_registry"))
 
 
+def bank_legal_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned registry banks with their legal form, and the name without it, by functions defined in SQL."""
+    for function in (LEGAL_FORM, SHORT_NAME):
+        define_function(spark, *function)
+    named = derive_column(banks_clean(spark, base_dir), "short_name", "bank_short_name(name)")
+    return derive_column(named, "legal_form", "bank_legal_form(name)")
+
+
 def dimension_first_per_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bank dimension reduced to one row per name, so name lookups never multiply rows."""
     return first_per_name(read_table(spark, base_dir, "bank_dimension"))

@@ -5,6 +5,13 @@ SELECT segment, tax_id, regexp_replace(replace(name, ' - PRUDENCIAL', ''), '^\\s
 FROM bank_registry
 """
 
+BANK_LEGAL_FORMS = f"""
+SELECT *, regexp_replace(name, ' (S[./]A|LTDA)[.]?$', '') AS short_name,
+       CASE WHEN regexp_matches(name, ' S[./]A[.]?$') THEN 'S.A.'
+            WHEN regexp_matches(name, ' LTDA[.]?$') THEN 'LTDA.' END AS legal_form
+FROM ({BANKS_CLEAN})
+"""
+
 TRUSTED_BANKS = """
 SELECT segment, tax_id, replace(name, ' - PRUDENCIAL', '') AS name FROM bank_registry WHERE source_file LIKE '%.csv'
 UNION ALL

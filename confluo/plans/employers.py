@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confluo.operators.blocks import json_blocks
-from confluo.operators.diff import changed_values, keyed_diff, repeated_keys
+from confluo.operators.diff import changed_values, keyed_diff, repeated_keys, store_snapshot, stored_changes
 from confluo.plans.banks import banks_clean
 from confluo.schemas import EMPLOYER_COLUMNS, EMPLOYER_COMPARED, EMPLOYER_KEY
 from confluo.session import read_table, work_dir
@@ -28,6 +28,15 @@ def employer_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed_diff(prev, curr, EMPLOYER_KEY, EMPLOYER_COMPARED)
 
 
+def employer_changes(spark: SparkSession, base_dir: str, snapshots_path: str | None = None) -> DataFrame:
+    """Employers that are new, changed or deleted, reading only the parts of the stored snapshots that differ."""
+    path = snapshots_path or work_dir(spark, "employer_snapshots")
+    prev, curr = _snapshots(spark, base_dir)
+    for name, snapshot in (("prev", prev), ("curr", curr)):
+        store_snapshot(snapshot, f"{path}/{name}", EMPLOYER_KEY, EMPLOYER_COMPARED)
+    return stored_changes(spark, f"{path}/prev", f"{path}/curr", curr.schema, EMPLOYER_KEY, EMPLOYER_COMPARED)
+
+
 def employer_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot keys occurring more than once, which the diff cannot pair."""
     prev, curr = _snapshots(spark, base_dir)

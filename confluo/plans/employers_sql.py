@@ -30,6 +30,8 @@ SELECT """ + ", ".join(
 FROM d
 """
 
+EMPLOYER_CHANGES = f"SELECT * FROM ({EMPLOYER_DIFF}) WHERE flag <> 'identical'"
+
 EMPLOYER_KEY_CHECK = """
 SELECT 'prev' AS snapshot, employer_name, name, count(*) AS rows FROM employers_prev
 GROUP BY employer_name, name HAVING count(*) > 1

@@ -31,6 +31,7 @@ CASES = [
     (complaints.complaint_quarters_wide, complaints_sql.COMPLAINT_QUARTERS_WIDE),
     (complaints.complaints_partitioned_store, complaints_sql.COMPLAINTS_PARTITIONED_STORE),
     (banks.banks_clean, banks_sql.BANKS_CLEAN),
+    (banks.bank_legal_forms, banks_sql.BANK_LEGAL_FORMS),
     (banks.trusted_banks, banks_sql.TRUSTED_BANKS),
     (banks.dimension_first_per_name, banks_sql.DIMENSION_FIRST_PER_NAME),
     (banks.dimension_duplicate_names, banks_sql.DIMENSION_DUPLICATE_NAMES),
@@ -38,6 +39,7 @@ CASES = [
     (banks.registry_file_overlap, banks_sql.REGISTRY_FILE_OVERLAP),
     (banks.registry_dimension_reconcile, banks_sql.REGISTRY_DIMENSION_RECONCILE),
     (employers.employer_diff, employers_sql.EMPLOYER_DIFF),
+    (employers.employer_changes, employers_sql.EMPLOYER_CHANGES),
     (employers.employer_key_check, employers_sql.EMPLOYER_KEY_CHECK),
     (employers.employer_change_fields, employers_sql.EMPLOYER_CHANGE_FIELDS),
     (employers.employer_rating_by_segment, employers_sql.EMPLOYER_RATING_BY_SEGMENT),

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from confluo.operators.diff import store_snapshot, stored_changes
 from confluo.operators.records import merge_partitions, read_merged
 from confluo.plans import banks, complaints
 from confluo.session import read_table
@@ -89,3 +90,38 @@ def test_missing_banks_are_added_once(spark, tables, scratch):
     assert len({r.bank_id for r in first}) == len({r.bank_id for r in old}) + len(new)
     again = banks.add_missing_banks(spark, path, read_table(spark, base, "bank_registry"))
     assert normalized(again.collect()) == normalized(first)
+
+
+def test_changes_of_snapshots_read_only_differing_parts(spark, scratch):
+    schema = "k int, a int, b int, note string"
+    old = [(k, k, None, "x") for k in range(200)] + [(None, 1, 1, "x"), (500, 1, 1, "x"), (500, 1, 2, "x")]
+    new = [r for r in old if r[0] != 7]
+    new[3], new[9] = (3, None, 3, "x"), (*new[9][:3], "not compared")
+    new.append((1000, 0, 0, "x"))
+    for name, rows in (("old", old), ("new", new)):
+        store_snapshot(spark.createDataFrame(rows, schema).repartition(3), f"{scratch}/{name}", ["k"], ["a", "b"])
+    digests = [{tuple(r) for r in spark.read.parquet(f"{scratch}/{name}/digests").collect()} for name in ("old", "new")]
+    same = {r[0] for r in digests[0] & digests[1]}
+    # Three keys differ, in as many parts at most; the other parts that have rows agree.
+    assert 1 <= len({r[0] for r in digests[0] | digests[1]} - same) <= 3
+    # Deliberately broken for the test: reading any file of an unchanged part would fail.
+    for name in ("old", "new"):
+        for part in same:
+            folder = f"{scratch}/{name}/rows/_key_part={part}"
+            for file in os.listdir(folder):
+                with open(f"{folder}/{file}", "wb") as out:
+                    out.write(b"no table")
+    got = stored_changes(spark, f"{scratch}/old", f"{scratch}/new", spark.createDataFrame([], schema).schema, ["k"], ["a", "b"])
+    assert {tuple(r) for r in got.collect()} == {(3, None, 3, "x", "changed"), (7, 7, None, "x", "deleted"), (1000, 0, 0, "x", "new")}
+
+
+def test_equal_and_empty_snapshots_have_no_changes(spark, scratch):
+    schema = spark.createDataFrame([], "k int, a int").schema
+    for name, rows in (("one", [(1, 1)]), ("same", [(1, 1)]), ("empty", [])):
+        store_snapshot(spark.createDataFrame(rows, schema), f"{scratch}/{name}", ["k"], ["a"])
+
+    def changes(old, new):
+        return [tuple(r) for r in stored_changes(spark, f"{scratch}/{old}", f"{scratch}/{new}", schema, ["k"], ["a"]).collect()]
+    assert changes("one", "same") == [] == changes("empty", "empty")
+    assert changes("empty", "one") == [(1, 1, "new")]
+    assert changes("one", "empty") == [(1, 1, "deleted")]
