@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from confluo.sources.delimited import Field, read_delimited, read_directory, read_lines, read_typed
-from confluo.sources.landing import delimited_cells, file_lines
+from confluo.sources.landing import delimited_cells, file_lines, large_file_records, record_cells
 from confluo.session import read_table
 
 
@@ -59,3 +59,27 @@ def test_directory_reads_only_csv(spark, scratch):
             fh.write(body)
     df = read_directory(spark, scratch)
     assert sorted(r.x for r in df.collect()) == [1, 2]
+
+
+def test_large_files_are_read_by_several_tasks(spark, tables, scratch):
+    files = read_table(spark, os.path.join(tables, "sf0.01"), "landing_files")
+    # made up for the test: a file with empty lines, missing and surplus fields, and no line break at its end
+    odd = b"\n\na;b;c\r\n1;2\n\n\r\n;;;4\n" + b"x;y;z\n\n" * 500 + b"5"
+    contents = {r.path: bytes(r.content) for r in files.select("path", "content").collect()} | {"raw/odd/odd.csv": odd}
+    for path, content in contents.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "wb") as out:
+            out.write(content)
+    everything = files.select("path", "modification_time", "content").union(
+        spark.createDataFrame([("raw/odd/odd.csv", None, odd)], "path string, modification_time timestamp, content binary"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000b")
+    try:
+        records = large_file_records(spark, [f"{scratch}/{p}" for p in contents])
+        cut = spark.read.text(f"{scratch}/raw/odd/odd.csv").rdd.getNumPartitions()
+        got = sorted(map(repr, record_cells(records).withColumn(
+            "path", F.regexp_replace("path", f"^file:/+{scratch[1:]}/", "")).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert cut > 1
+    assert got == sorted(map(repr, delimited_cells(everything).collect()))
