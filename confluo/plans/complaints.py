@@ -20,7 +20,7 @@ from confluo.operators.records import (collect_issues, drop_null_keys, issue, la
                                        read_merged, split_quarantine)
 from confluo.schemas import (COMPLAINT_FIELDS, COMPLAINT_HEADER, SCR_DECIMAL_COMMA_PERIODS)
 from confluo.session import read_table, work_dir
-from confluo.sinks.files import write_partitioned
+from confluo.sinks.files import write_bucketed, write_partitioned
 from confluo.sinks.messages import to_folder
 
 TYPED_ORDER = [
@@ -428,7 +428,7 @@ def quarters_wide(typed: DataFrame, quarters: list[tuple[int, int]] = WIDE_QUART
     """Inner-join per-quarter slices on the raw institution text into one wide row.
 
     All joins share the same key, so Spark shuffles each slice once by name
-    and the chain of sort-merge joins reuses that partitioning.
+    at most, and not at all if ``typed`` is stored in buckets of ``institution``.
     """
     from confluo.functions.keys import period_label
     slices = []
@@ -451,7 +451,8 @@ def quarters_wide(typed: DataFrame, quarters: list[tuple[int, int]] = WIDE_QUART
 def complaint_quarters_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven quarterly complaint tables joined on institution into 49 measure columns."""
     listed = (F.col("year") * 10 + F.col("quarter_no")).isin([y * 10 + q for y, q in WIDE_QUARTERS])
-    return quarters_wide(store_by_quarter(spark, complaints_typed(spark, base_dir).where(listed)))
+    named = complaints_typed(spark, base_dir).where(listed & F.col("institution").isNotNull())
+    return quarters_wide(write_bucketed(named, work_dir(spark, "complaint_quarters"), ["institution"], ["year", "quarter_no"]))
 
 
 def complaints_partitioned_store(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

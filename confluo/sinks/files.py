@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: Rows that a bucket should have at least.
+BUCKET_ROWS = 10_000
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace a layer's dataset with ``df``."""
@@ -139,3 +144,20 @@ def write_version(spark: SparkSession, table_path: str, df: DataFrame, version:
     target = f"{table_path}/version={version}"
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], partition_by: list[str], buckets: int | None = None) -> DataFrame:
+    """Store ``df`` at ``path`` in hash buckets of its ``keys``; returns it as a table read back.
+
+    Joins and groupings on the keys then need no shuffle, however often they
+    run, if both sides have the same number of ``buckets``. By default there
+    are as many as shuffle partitions, but fewer for few rows. The buckets are
+    known to the session's catalog only, where the table gets a name of its own.
+    """
+    spark = df.sparkSession
+    buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // BUCKET_ROWS + 1)
+    name = f"bucketed_{uuid.uuid4().hex}"
+    # Dealt as the buckets are, so that each task writes one bucket.
+    df.repartition(buckets, *keys).write.partitionBy(*partition_by).bucketBy(buckets, *keys).sortBy(*keys) \
+        .option("path", path).saveAsTable(name)
+    return spark.table(name)

@@ -125,3 +125,15 @@ def test_equal_and_empty_snapshots_have_no_changes(spark, scratch):
     assert changes("one", "same") == [] == changes("empty", "empty")
     assert changes("empty", "one") == [(1, 1, "new")]
     assert changes("one", "empty") == [(1, 1, "deleted")]
+
+
+def test_the_join_of_stored_quarters_shuffles_nothing(spark, tables):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = complaints.complaint_quarters_wide(spark, os.path.join(tables, "sf0.01"))
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 6
+    assert "Exchange" not in plan
