@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from confluo.functions.similarity import lcs_length, similarity, similarity_py
+from confluo.operators import matching
 from confluo.operators.matching import best_match, rarest_apart, scored_pairs
+from confluo.operators.name_blocks import similar_names
 
 
 def lcs_table(a: str, b: str) -> int:
@@ -131,3 +133,25 @@ def test_pivots_have_the_smallest_sum():
                        if all(y - x >= width for x, y in zip(c, c[1:]))]
             assert tuple(found) in choices
             assert sum(counts[i] for i in found) == min(sum(counts[i] for i in c) for c in choices)
+
+
+@pytest.mark.parametrize("threshold", [51, 75, 90, 100])
+def test_blocks_of_long_and_short_names_equal_brute_force(threshold):
+    rng = random.Random(threshold)
+    left = sorted({"".join(rng.choice("ABCÉ \U0001f600") for _ in range(rng.choice([1, 2, 9, 30, 61, 62, 63, 130]))) for _ in range(90)})
+    right = sorted({mutate(x, rng) for x in left} - {""} | set(left[:20]))
+    found = list(similar_names(left, right, threshold))
+    assert len(found) == len(set(found))
+    assert set(found) == {(a, b, n) for a in left for b in right
+                          if 200 * (n := lcs_length(a, b)) >= threshold * (len(a) + len(b))}
+
+
+def test_names_in_several_blocks_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SMALLEST_BLOCK", 7)
+    monkeypatch.setattr(matching, "LARGEST_BLOCK", 7)
+    rng = random.Random(5)
+    names = sorted({mutate(f"BANCO {x}LFA", rng) for x in "ABCDEFGH" for _ in range(5)})
+    df = spark.createDataFrame([(x,) for x in names], "a string")
+    for once in (False, True):
+        found = [(r.a, r.b) for r in scored_pairs(df, df.withColumnRenamed("a", "b"), once=once).collect()]
+        assert sorted(found) == [(a, b) for a in names for b in names if (a < b or not once) and similarity_py(a, b) >= 90]
