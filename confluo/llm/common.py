@@ -40,14 +40,19 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
+#: Parquet options for rows of some MB each: by default a writer holds a hundred of them before it looks at their size.
+LARGE_ROWS = {"parquet.block.size": 1 << 24, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back; ``large_rows`` of some MB each, a few at a time.
 
     Later steps start from the stored rows, so a lost executor costs a reread
     and not the work before, and two readers see the same rows.
     """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

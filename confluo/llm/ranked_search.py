@@ -110,7 +110,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 if len(codes):
                     yield _segment(ids[cut:upto], lengths, codes, terms)
                 cut = upto
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX), "search-index")
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _INDEX), "search-index", large_rows=True)
 
 
 @dataclass

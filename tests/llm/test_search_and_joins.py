@@ -9,9 +9,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from confluo.llm import ngram_join, ranked_search, resampling
+from confluo.llm.common import stored
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -168,3 +171,10 @@ def test_links_between_components_of_one_column_are_found(spark):
             words[5 * copy + group] += "x" if copy % 2 else ""
             rows.append((len(rows), " ".join(words)))
     assert found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == expected_groups(rows)
+
+
+def test_large_rows_are_stored_a_few_at_a_time(spark):
+    rows = spark.range(0, 40, 1, 1).select("id", F.expr("cast(randstr(1000000) as binary)").alias("data"))
+    path = stored(rows, "test-large-rows", large_rows=True).inputFiles()[0].removeprefix("file://")
+    found = pq.ParquetFile(path).metadata
+    assert found.num_rows == 40 and max(found.row_group(k).num_rows for k in range(found.num_row_groups)) < 40
