@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from confluo.functions.similarity import lcs_length, similarity, similarity_py
 from confluo.operators import matching
@@ -155,3 +156,11 @@ def test_names_in_several_blocks_pair_once(spark, monkeypatch):
     for once in (False, True):
         found = [(r.a, r.b) for r in scored_pairs(df, df.withColumnRenamed("a", "b"), once=once).collect()]
         assert sorted(found) == [(a, b) for a in names for b in names if (a < b or not once) and similarity_py(a, b) >= 90]
+
+
+def test_each_pair_of_blocks_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SMALLEST_BLOCK", 10)
+    monkeypatch.setattr(matching, "LARGEST_BLOCK", 10)
+    names = spark.range(100).selectExpr("concat('COOPERATIVA DE CRÉDITO ', id) AS a")
+    tasks = scored_pairs(names, names.withColumnRenamed("a", "b")).groupBy(F.spark_partition_id()).count().count()
+    assert tasks == 100
