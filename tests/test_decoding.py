@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from confluo.functions.text import trim_space
 from confluo.plans import complaints, landing, queue, topic
 from confluo.schemas import COMPLAINT_FIELDS, COMPLAINT_HEADER
 from confluo.session import read_table
@@ -68,6 +69,21 @@ def test_topic_decode_against_json_module(spark, tables):
     assert malformed > 0
 
 
+def test_a_filter_does_not_parse_messages_again(spark):
+    messages = spark.createDataFrame([(0, 1, datetime(2021, 1, 1), '{"Ano": 2021}'), (0, 2, datetime(2021, 1, 1), '{"Ano": 20')],
+                                     "partition_id int, msg_offset bigint, published_at timestamp, value string")
+    ok = topic.decode_messages(messages).where("status = 'ok'")
+    assert [(r.msg_offset, r.year) for r in ok.collect()] == [(1, 2021)]
+    assert ok._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_trim_removes_every_white_space_character_at_the_ends_only(spark):
+    spaces = [chr(c) for c in (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    texts = [s + "a" + s + "b" + s for s in spaces] + ["".join(spaces), "\u200ba\x1f", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", trim_space("t")).collect()
+    assert dict(map(tuple, rows)) == {t: t.strip("".join(spaces)) for t in texts}
+
+
 def test_late_messages_against_python(spark, tables):
     base = os.path.join(tables, "sf0.01")
     rows = [r for r in topic.topic_decode(spark, base).collect() if r.status == "ok"]
