@@ -139,3 +139,21 @@ def test_a_second_replay_recovers_nothing(spark, tables, scratch):
     assert sorted(recovered.collect()) == sorted(now.join(then, key, "left_anti").select(recovered.columns).collect())
     assert recovered.count() > 0 and topic_rejects_replay(spark, base, scratch).count() == 0
     assert spark.read.parquet(f"{scratch}/enriched").count() == now.count()
+
+
+@pytest.mark.parametrize("job", [all_sources.name_bank_table, all_sources.complaints_all_sources])
+def test_records_are_decoded_once(spark, scratch, monkeypatch, job):
+    spark.createDataFrame([(1, "BANCO SOL", dt.datetime(2021, 1, 1))], "bank_id bigint, bank_name string, created_at timestamp") \
+        .write.parquet(f"{scratch}/bank_dimension.parquet")
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(name):
+        decoded.add(1)
+        return name
+    records = spark.createDataFrame([("BANCO SOL", dt.datetime(2021, 5, 1)), ("BANCO SOLAR", dt.datetime(2023, 5, 1))],
+                                    "institution_clean string, received_at timestamp") \
+        .withColumn("institution_clean", F.udf(decode)("institution_clean"))
+    missing = {c: F.lit(None).cast("string") for c in all_sources.RECORD if c not in records.columns}
+    monkeypatch.setattr(all_sources, "complaint_records", lambda *_: records.withColumns(missing))
+    assert {(r.institution_clean, r.bank_id) for r in job(spark, scratch).collect()} == {("BANCO SOL", 1), ("BANCO SOLAR", 1)}
+    assert decoded.value == 2
