@@ -159,3 +159,23 @@ def test_clusters_within_a_tax_id(spark, tables):
         assert found == {n: (min(g), len(g)) for n, g in groups.items()}
     assert len(rows) == sum(len(x) for x in by_id.values())
     assert any(r.size > 1 for r in rows)
+
+
+@pytest.fixture
+def small_dimension(spark, scratch):
+    """Two made-up banks in a file small enough that Spark would broadcast it."""
+    rows = spark.createDataFrame([(1, "BANCO ALFA", "S1", "00000001"), (2, "BANCO BETA", None, "00000002")],
+                                 "bank_id bigint, bank_name string, segment string, tax_id string")
+    rows.withColumn("created_at", F.lit("2020-01-01").cast("timestamp")).write.parquet(f"{scratch}/bank_dimension.parquet")
+    return read_table(spark, scratch, "bank_dimension")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_matching_never_broadcasts_the_dimension(small_dimension):
+    names = small_dimension.select(F.col("bank_name").alias("_name"))
+    matches = queue.match_table(names, "_name", queue.dimension_by_name(small_dimension))
+    assert "Broadcast" not in _plan(matches)
+    assert {(r._name, r._d_bank_id) for r in matches.collect()} == {("BANCO ALFA", 1), ("BANCO BETA", 2)}
