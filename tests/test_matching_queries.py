@@ -179,3 +179,9 @@ def test_matching_never_broadcasts_the_dimension(small_dimension):
     matches = queue.match_table(names, "_name", queue.dimension_by_name(small_dimension))
     assert "Broadcast" not in _plan(matches)
     assert {(r._name, r._d_bank_id) for r in matches.collect()} == {("BANCO ALFA", 1), ("BANCO BETA", 2)}
+
+
+def test_timelines_never_broadcast_the_dimension(small_dimension):
+    found = topic.best_bank_over_time(small_dimension.select(F.col("bank_name").alias("_name")), small_dimension)
+    assert "Broadcast" not in _plan(found)
+    assert {(r._name, r._timeline[0].bank_id) for r in found.collect()} == {("BANCO ALFA", 1), ("BANCO BETA", 2)}
