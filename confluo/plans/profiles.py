@@ -13,7 +13,7 @@ from confluo.plans.banks import banks_clean, first_per_name
 from confluo.plans.complaints import complaint_current, complaints_typed
 from confluo.plans.matching import fuzzy_bank_match
 from confluo.schemas import EMPLOYER_COLUMNS
-from confluo.session import checkpoint_root, read_table
+from confluo.session import checkpoint_root, read_table, too_large_to_broadcast
 
 #: What employees say of a bank: its ratings, and how many recommend it or expect it to do well.
 EMPLOYEE_MEASURES = [c for c in EMPLOYER_COLUMNS if c.startswith("rating_")] + ["recommend_pct", "outlook_pct"]
@@ -99,7 +99,7 @@ def _complaint_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upheld complaints per million clients of each dimension bank name, over all quarters."""
     current = complaint_current(spark, base_dir).where("upheld is not null and total_clients is not null")
     per_name = current.groupBy("institution_clean").agg(F.sum("upheld").alias("upheld"), F.sum("total_clients").alias("clients"))
-    sums = per_name.join(fuzzy_bank_match(spark, base_dir), "institution_clean").groupBy("bank_name").agg(
+    sums = too_large_to_broadcast(per_name).join(fuzzy_bank_match(spark, base_dir), "institution_clean").groupBy("bank_name").agg(
         F.sum("upheld").alias("upheld"), F.sum("clients").alias("clients"))
     return sums.where("clients <> 0").select("bank_name", F.round(F.lit(1e6) * F.col("upheld") / F.col("clients"), 6).alias("rate"))
 
@@ -117,7 +117,8 @@ def rating_complaint_correlation(spark: SparkSession, base_dir: str) -> DataFram
     banks = first_per_name(read_table(spark, base_dir, "bank_dimension")).select("bank_name", "segment")
     ratings = read_table(spark, base_dir, "employers_curr").groupBy(F.col("name").alias("bank_name")).agg(
         *[F.round(F.avg(filled(m)), 6).alias(m) for m in EMPLOYEE_MEASURES])
-    rated = banks.join(_complaint_rates(spark, base_dir), "bank_name").join(ratings, "bank_name")
+    rated = too_large_to_broadcast(banks).join(_complaint_rates(spark, base_dir), "bank_name") \
+        .join(too_large_to_broadcast(ratings), "bank_name")
     everywhere = F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("segment"))
     scopes = F.array(everywhere, F.struct(F.lit("segment").alias("scope"), "segment"))
     measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("rating")) for m in EMPLOYEE_MEASURES])

@@ -97,3 +97,8 @@ def test_rating_complaint_correlation(spark, tables, scale):
     got = profiles.rating_complaint_correlation(spark, base).collect()
     assert len(got) == len(expected)
     assert {(r.scope, r.segment, r.measure): (r.banks, r.correlation) for r in got} == expected
+
+
+def test_complaint_rates_are_joined_without_a_broadcast(spark, tables):
+    rates = profiles._complaint_rates(spark, os.path.join(tables, "sf0.001"))
+    assert "BroadcastHashJoin" not in rates._jdf.queryExecution().executedPlan().toString()
